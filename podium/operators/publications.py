@@ -84,10 +84,11 @@ def header_reason(header: Column) -> Column:
 def results_tables(raw: DataFrame) -> DataFrame:
     """The results table (table_pos 0) of each competition, copies removed.
 
-    Deduplicating on ``competition_id`` alone leaves the tables hash
-    partitioned by that key, which the per-competition windows later reuse.
+    The tables are hash partitioned by ``competition_id`` before the copies
+    are dropped, so the payload is sorted once, after the shuffle, and the
+    per-competition windows later reuse the same partitioning.
     """
-    return raw.filter(F.col("table_pos") == 0).dropDuplicates(["competition_id"])
+    return raw.filter(F.col("table_pos") == 0).repartition("competition_id").dropDuplicates(["competition_id"])
 
 
 def validate_table_headers(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators import cleaning, history, publications, results
+from podium.sources import pages
 from podium.sources.tables import Tables
 
 
@@ -61,10 +62,7 @@ def model_table(t: Tables) -> DataFrame:
 
 def rejects(t: Tables) -> DataFrame:
     """Every rejected page, table and row of ingestion and compilation."""
-    from podium.operators import links
-    from podium.sources import pages
-
-    listing = links.listing_rejects(t.listing_pages)
+    listing = pages.listing_rejects(t.listing_pages)
     page = pages.page_rejects(t.result_pages)
     _, tables = validated(t)
     _, rows = compiled(t)
