@@ -10,6 +10,7 @@ for long runs and lets a rerun start from the last finished stage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,16 @@ from podium.sources import pages
 from podium.sources.tables import Tables
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Keep a stage that several later branches read, spilling to disk when needed.
+
+    The later branches (club counts per event, last day per history, club
+    counts for bucketing) would otherwise each recompute the stage from the
+    raw tables.  Blocks lost with an executor are recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def validated(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Validated result rows and rejected tables."""
     return publications.validate_result_tables(t.raw_tables, t.category_map)
@@ -26,7 +37,7 @@ def validated(t: Tables) -> tuple[DataFrame, DataFrame]:
 def compiled(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Full typed results and the rejects of rows that do not convert."""
     rows, _ = validated(t)
-    return results.compile_results(rows, t.rule_bands)
+    return results.compile_results(reused(rows), t.rule_bands)
 
 
 def compiled_from(rows: DataFrame, t: Tables) -> DataFrame:
@@ -36,7 +47,7 @@ def compiled_from(rows: DataFrame, t: Tables) -> DataFrame:
 def history_input(t: Tables) -> DataFrame:
     """Compiled results that belong to a history, partitioned for the history windows."""
     full, _ = compiled(t)
-    return history.partition_histories(history.history_rows(full))
+    return history.partition_histories(history.history_rows(reused(full)))
 
 
 def with_history(t: Tables) -> DataFrame:
