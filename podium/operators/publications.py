@@ -37,6 +37,9 @@ ACCEPTED = "accepted"
 
 VALIDATED_COLUMNS = ["competition_id", "row_pos", "year", "month", "rank_raw", "couple", "club_raw",
                      "gained_raw", "total_raw", "n", "judges", "category", "event"]
+VALIDATED_SCHEMA = ("competition_id bigint, row_pos int, year int, month int, rank_raw string, couple string, "
+                    "club_raw string, gained_raw string, total_raw string, n bigint, judges string, category string, "
+                    "event string")
 REJECT_COLUMNS = ["stage", "year", "month", "key", "reason", "detail"]
 
 

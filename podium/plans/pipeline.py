@@ -71,6 +71,14 @@ def model_table(t: Tables) -> DataFrame:
     return cleaning.filter_valid_rows(distinct)
 
 
+def model_table_of(full: DataFrame) -> DataFrame:
+    """The modelling table from compiled results, for example a stored copy of them."""
+    rows = history.previous_class_stats(history.add_history_features(
+        history.partition_histories(history.history_rows(full))))
+    modelled = cleaning.bucket_rare_values(cleaning.recode_countries(rows), "club")
+    return cleaning.filter_valid_rows(cleaning.model_columns(modelled).distinct())
+
+
 def rejects(t: Tables) -> DataFrame:
     """Every rejected page, table and row of ingestion and compilation."""
     listing = pages.listing_rejects(t.listing_pages)

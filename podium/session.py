@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Heap of the driver when this module starts the JVM (local runs and tests);
+# on a cluster the submit command sets it.
+LOCAL_DRIVER_MEMORY = "8g"
 
 
 def build_session(master: str = "local[*]", app: str = "podium",
@@ -28,6 +31,8 @@ def build_session(master: str = "local[*]", app: str = "podium",
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
