@@ -87,11 +87,13 @@ def header_reason(header: Column) -> Column:
 def results_tables(raw: DataFrame) -> DataFrame:
     """The results table (table_pos 0) of each competition, copies removed.
 
-    The tables are hash partitioned by ``competition_id`` before the copies
-    are dropped, so the payload is sorted once, after the shuffle, and the
-    per-competition windows later reuse the same partitioning.
+    Dropping the copies is an aggregate on ``competition_id``: every task
+    first keeps one copy per competition, and only those cross the shuffle,
+    so a table delivered many times costs no more than once on the wire.
+    The output is hash partitioned by ``competition_id``, which the
+    per-competition windows later reuse.
     """
-    return raw.filter(F.col("table_pos") == 0).repartition("competition_id").dropDuplicates(["competition_id"])
+    return raw.filter(F.col("table_pos") == 0).dropDuplicates(["competition_id"])
 
 
 def validate_table_headers(raw: DataFrame) -> DataFrame:
