@@ -2,21 +2,32 @@
 
 A history is the irregular series of one couple's results in one class and
 discipline, ordered by event date and then by competition and row, so that
-same-day results follow each other in a fixed order.  Every feature is a
-window over that history or over the couple's whole discipline.  The rows
-are hash partitioned once by (couple, discipline); both window specs and the
-per-history aggregate reuse that partitioning.
+same-day results follow each other in a fixed order.  The features are
+running counts, sums, lags and minimums along a history.
+
+No history is handled by one task as a whole, however many rows it has:
+the time line is cut into date ranges at approximate quantiles of all
+event dates, and every window runs within one (history, range) piece.  A
+small table of one row per piece carries what the earlier pieces of the
+history hold (rows, sums, the last result, the first date), and is added
+back as offsets.  Because the cut points are quantiles of all rows, a piece
+holds at most about 1/ranges of all rows even if one couple danced a third
+of all competitions.  Same-day results always fall into the same piece.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions import text as T
 
 HISTORY_KEYS = ["couple", "skill_class", "discipline"]
 HISTORY_ORDER = ["event_date", "competition_id", "row_pos"]
+# Date ranges the time line is cut into; each window sees one range of one history.
+HISTORY_RANGES = 64
+# Columns whose earlier values a row is given (lag) or averaged (prior means).
+RESULT_COLUMNS = {"obtained_points": "points", "obtained_final": "finals", "rank": "rank"}
 
 
 def history_window():
@@ -24,39 +35,89 @@ def history_window():
 
 
 def partition_histories(rows: DataFrame) -> DataFrame:
-    """Hash partition by (couple, discipline), which every history window needs.
+    """Kept for callers that prepare rows; the history windows plan their own partitioning."""
+    return rows
 
-    One couple's results are a small group, so no key can grow hot; both the
-    class-level and the discipline-level windows are satisfied without a
-    further shuffle.
+
+def _day(c: str = "event_date") -> Column:
+    return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
+
+
+def date_cuts(rows: DataFrame, ranges: int = HISTORY_RANGES) -> list[int]:
+    """Cut points (days since 1970) of the date ranges: approximate quantiles of all dates.
+
+    One partial aggregate over the dates; only the short list of cut points
+    reaches the driver.
     """
-    return rows.repartition("couple", "discipline")
+    if ranges <= 1:
+        return []
+    probs = [i / ranges for i in range(1, ranges)]
+    row = rows.agg(F.percentile_approx(_day(), probs, 10_000).alias("cuts")).first()
+    return sorted(set(row["cuts"] or [])) if row else []
+
+
+def _piece(cuts: list[int]) -> Column:
+    """Index of the date range of the row: how many cut points lie at or below its date."""
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(int(c)) for c in cuts]), lambda c: c <= _day()))
 
 
-def add_history_features(rows: DataFrame) -> DataFrame:
+def add_history_features(rows: DataFrame, ranges: int = HISTORY_RANGES) -> DataFrame:
     """Add seq, lagged results, prior means, counts and day spans.
 
     With k earlier results, the prior means divide their sum by k + 1: the
     first result of a history contributes a filled-in zero.
     """
-    w = history_window()
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*HISTORY_KEYS)
-    discipline = Window.partitionBy("couple", "discipline")
-    seq = F.row_number().over(w)
-    return rows.withColumns({
+    pieces = rows.withColumn("_piece", _piece(date_cuts(rows, ranges)))
+    local = Window.partitionBy(*HISTORY_KEYS, "_piece").orderBy(*HISTORY_ORDER)
+    before_local = local.rowsBetween(Window.unboundedPreceding, -1)
+    local_cols = {"_lseq": F.row_number().over(local)}
+    for c, short in RESULT_COLUMNS.items():
+        local_cols[f"_lag_{short}"] = F.lag(c).over(local)
+        local_cols[f"_sum_{short}"] = F.coalesce(F.sum(c).over(before_local), F.lit(0))
+    with_local = pieces.withColumns(local_cols)
+
+    # One row per piece: its rows, sums, last result and first date.
+    last = F.max_by(F.struct(*[F.col(c).alias(s) for c, s in RESULT_COLUMNS.items()]),
+                    F.struct(*[F.col(c) for c in HISTORY_ORDER]))
+    per_piece = pieces.groupBy(*HISTORY_KEYS, "_piece").agg(
+        F.count("*").alias("_rows"), F.min("event_date").alias("_first_day"), last.alias("_last"),
+        *[F.sum(c).alias(f"_total_{s}") for c, s in RESULT_COLUMNS.items()])
+    earlier = Window.partitionBy(*HISTORY_KEYS).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    prefix_cols = {"_offset": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
+                   "_history_first": F.min("_first_day").over(Window.partitionBy(*HISTORY_KEYS)),
+                   "_discipline_first": F.min("_first_day").over(Window.partitionBy("couple", "discipline")),
+                   "_prev_last": F.lag("_last").over(Window.partitionBy(*HISTORY_KEYS).orderBy("_piece"))}
+    for s in RESULT_COLUMNS.values():
+        prefix_cols[f"_before_{s}"] = F.coalesce(F.sum(f"_total_{s}").over(earlier), F.lit(0))
+    prefix = per_piece.withColumns(prefix_cols).drop("_rows", "_first_day", "_last",
+                                                     *[f"_total_{s}" for s in RESULT_COLUMNS.values()])
+
+    joined = with_local.join(prefix, [*HISTORY_KEYS, "_piece"])
+    seq = F.col("_offset") + F.col("_lseq")
+
+    def previous(short: str) -> Column:
+        return F.when(F.col("_lseq") > 1, F.col(f"_lag_{short}")).otherwise(
+            F.coalesce(F.col("_prev_last")[short], F.lit(0)))
+
+    def prior_mean(short: str) -> Column:
+        return (F.col(f"_before_{short}") + F.col(f"_sum_{short}")) / seq
+
+    out = joined.withColumns({
         "seq": seq.cast("bigint"),
-        "prev_points": F.lag("obtained_points", 1, 0).over(w).cast("bigint"),
-        "prev_final": F.lag("obtained_final", 1, 0).over(w).cast("int"),
-        "prev_rank": F.lag("rank", 1, 0).over(w).cast("bigint"),
+        "prev_points": previous("points").cast("bigint"),
+        "prev_final": previous("finals").cast("int"),
+        "prev_rank": previous("rank").cast("bigint"),
         "first_in_class": (seq == 1).cast("int"),
-        "avg_points": F.coalesce(F.sum("obtained_points").over(before), F.lit(0)) / seq,
-        "avg_finals": F.coalesce(F.sum("obtained_final").over(before), F.lit(0)) / seq,
-        "avg_rank": F.coalesce(F.sum("rank").over(before), F.lit(0)) / seq,
+        "avg_points": prior_mean("points").cast("double"),
+        "avg_finals": prior_mean("finals").cast("double"),
+        "avg_rank": prior_mean("rank").cast("double"),
         "participations": (seq - 1).cast("bigint"),
-        "days_in_class": F.datediff("event_date", F.min("event_date").over(whole)).cast("bigint"),
-        "days_since_first": F.datediff("event_date", F.min("event_date").over(discipline)).cast("bigint"),
+        "days_in_class": F.datediff("event_date", "_history_first").cast("bigint"),
+        "days_since_first": F.datediff("event_date", "_discipline_first").cast("bigint"),
     })
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
 def last_day_per_class(history: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from podium.operators import bands, cleaning, finalists, history
 
 
@@ -119,3 +121,15 @@ def test_cleaning(spark):
     assert got == {"big": 100, "Other": 102}
     m = spark.createDataFrame([(0, 2, 0), (1, 3, 0), (1, 3, -1)], "label int, n long, points_before long")
     assert [(r.n, r.points_before) for r in cleaning.filter_valid_rows(m).collect()] == [(3, 0)]
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 7])
+def test_history_features_do_not_depend_on_ranges(spark, data_dir, ranges):
+    from podium.plans import pipeline
+    from podium.sources.tables import Tables
+    rows = pipeline.history_input(Tables(spark, f"{data_dir}/odd"))
+    cols = ["competition_id", "row_pos", "seq", "prev_points", "prev_final", "prev_rank", "first_in_class",
+            "avg_points", "avg_finals", "avg_rank", "participations", "days_in_class", "days_since_first"]
+    split = {tuple(r) for r in history.add_history_features(rows, ranges=ranges).select(*cols).collect()}
+    whole = {tuple(r) for r in history.add_history_features(rows, ranges=64).select(*cols).collect()}
+    assert split == whole
