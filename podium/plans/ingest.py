@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions import text as T
 from podium.operators import links, publications
 from podium.plans import pipeline
 from podium.sources import pages
@@ -118,3 +119,19 @@ def pending_months(spark: SparkSession, base: str) -> DataFrame:
 def reject_log(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected listing page, result page, table and row, with stage and reason."""
     return pipeline.rejects(Tables(spark, base))
+
+
+def publication_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Competitions per raw category and months between event date and listing month.
+
+    Shows how late results are published: lag 0 means listed in the month
+    of the event.  Each competition counts once; competitions whose event
+    date does not parse have a null lag.  The counts are one partial
+    aggregate over the distinct competitions.
+    """
+    comps = Tables(spark, base).raw_tables.select("competition_id", "year", "month", "event",
+                                                 "category_raw").dropDuplicates(["competition_id"])
+    day = T.parse_event_date(T.split_event(F.col("event"))["date_text"])
+    lag = (F.col("year") * 12 + F.col("month")) - (F.year(day) * 12 + F.month(day))
+    return comps.select("category_raw", lag.cast("int").alias("lag_months")).groupBy(
+        "category_raw", "lag_months").agg(F.count("*").alias("competitions"))

@@ -49,7 +49,8 @@ PAIRS = [(ingest.validate_result_tables, "validated_rows"),
          (analysis.top_values, "frequent_values"),
          (analysis.one_hot_encode, "level_indicators"),
          (analysis.dummy_encode, "dummy_levels"),
-         (analysis.standardize_features, "feature_scales")]
+         (analysis.standardize_features, "feature_scales"),
+         (ingest.publication_lag, "publication_lags")]
 
 
 def duck(folder):
