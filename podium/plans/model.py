@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions import text as T
@@ -107,3 +107,22 @@ def final_rate_by_experience(spark: SparkSession, base: str) -> DataFrame:
     rows = cleaning.filter_valid_rows(_features(spark, base))
     return rows.groupBy("skill_class", "participations").agg(
         F.avg("label").alias("rate"), F.count("*").alias("rows"))
+
+
+def class_progression(spark: SparkSession, base: str) -> DataFrame:
+    """Each couple's classes in a discipline with first and last dates, results and order of entry.
+
+    One row per (couple, discipline, skill_class) over compiled results with
+    a couple and a date: first_date and last_date of the class, the number
+    of results in it, and step, the position of the class when the couple's
+    classes in the discipline are ordered by first date (then class name).
+    The per-class figures are a partial aggregate; the ordering window sees
+    at most the five classes of one couple and discipline.
+    """
+    rows = history.history_rows(pipeline.compiled(Tables(spark, base))[0])
+    per_class = rows.groupBy("couple", "discipline", "skill_class").agg(
+        F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"),
+        F.count("*").alias("results"))
+    order = Window.partitionBy("couple", "discipline").orderBy("first_date", F.asc_nulls_last("skill_class"))
+    return per_class.withColumn("step", F.row_number().over(order)).select(
+        "couple", "discipline", "skill_class", "step", "first_date", "last_date", "results")

@@ -50,7 +50,8 @@ PAIRS = [(ingest.validate_result_tables, "validated_rows"),
          (analysis.one_hot_encode, "level_indicators"),
          (analysis.dummy_encode, "dummy_levels"),
          (analysis.standardize_features, "feature_scales"),
-         (ingest.publication_lag, "publication_lags")]
+         (ingest.publication_lag, "publication_lags"),
+         (model.class_progression, "class_steps")]
 
 
 def duck(folder):
