@@ -177,21 +177,25 @@ def field_size(raw: DataFrame) -> DataFrame:
     return sized.filter(F.col("n") > 0)
 
 
-def validate_result_tables(raw: DataFrame, category_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validated result rows and the rejected tables.
+def check_tables(raw: DataFrame, category_map: DataFrame) -> DataFrame:
+    """The results table of each last publication with its unified category and ``reason``.
 
-    Only the last publication of each event and raw category is considered.
-    Its results table is rejected whole for the first failing header check,
-    or for a category missing from the curated map; accepted tables give one
-    row per ranked cell row, with the field size ``n``, the unified category
-    and the judges of the info table.
+    ``reason`` is 'accepted' or the first failing check: the header checks,
+    then a category missing from the curated map.
     """
     latest = latest_competitions(raw)
     tables = results_tables(raw).join(latest, "competition_id", "left_semi")
-    checked = (tables.join(unique_categories(category_map), "category_raw", "left")
-               .withColumn("reason", header_reason(F.col("header")))
-               .withColumn("reason", F.when((F.col("reason") == ACCEPTED) & F.col("category").isNull(),
-                                            F.lit("unknown_category")).otherwise(F.col("reason"))))
+    return (tables.join(unique_categories(category_map), "category_raw", "left")
+            .withColumn("reason", header_reason(F.col("header")))
+            .withColumn("reason", F.when((F.col("reason") == ACCEPTED) & F.col("category").isNull(),
+                                         F.lit("unknown_category")).otherwise(F.col("reason"))))
+
+
+def split_checked(checked: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated rows of the accepted tables of ``checked`` and reject rows of the others.
+
+    ``raw`` supplies the info tables that hold the judges.
+    """
     rejects = checked.filter(F.col("reason") != ACCEPTED).select(
         F.lit("table").alias("stage"), "year", "month",
         F.col("competition_id").cast("string").alias("key"), "reason",
@@ -203,6 +207,18 @@ def validate_result_tables(raw: DataFrame, category_map: DataFrame) -> tuple[Dat
     return validated, rejects
 
 
+def validate_result_tables(raw: DataFrame, category_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated result rows and the rejected tables.
+
+    Only the last publication of each event and raw category is considered.
+    Its results table is rejected whole for the first failing header check,
+    or for a category missing from the curated map; accepted tables give one
+    row per ranked cell row, with the field size ``n``, the unified category
+    and the judges of the info table.
+    """
+    return split_checked(check_tables(raw, category_map), raw)
+
+
 def rows_per_month(validated: DataFrame) -> DataFrame:
     """(year, month, rows, competitions) of validated rows."""
     return validated.groupBy("year", "month").agg(

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +75,12 @@ def load_pending_months(raw: DataFrame, category_map: DataFrame, root: str) -> M
         if not months:
             return MonthLoad(root, [])
         month_rows = raw.join(F.broadcast(todo.select("year", "month")), ["year", "month"], "left_semi")
-        rows, rejects = publications.validate_result_tables(month_rows, category_map)
+        # Both writes below read the checked tables; they are worked out once.
+        checked = publications.check_tables(month_rows, category_map).persist(StorageLevel.MEMORY_AND_DISK)
+        rows, rejects = publications.split_checked(checked, month_rows)
         store.write_by_month(rejects, f"{root}/{REJECTS}")
         store.write_by_month(rows, f"{root}/{VALIDATED}")
+        checked.unpersist()
         done = store.read_stage(spark, f"{root}/{VALIDATED}")
         counts = (done.join(F.broadcast(todo.select("year", "month")), ["year", "month"], "left_semi")
                   .groupBy("year", "month").agg(F.count("*").alias("rows")))
