@@ -42,7 +42,7 @@ class StageReport:
 def write_rejects(df: DataFrame, path: str) -> None:
     """Store reject-log rows, replacing the stages they belong to."""
     typed = df.withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int"))
-    (typed.select(*publications.REJECT_COLUMNS).write.mode("overwrite")
+    (typed.select(*publications.REJECT_COLUMNS).hint("rebalance", "stage").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("stage").parquet(path))
 
 
