@@ -42,6 +42,12 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, in
         first = end
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads them evenly."""
     values = (values ^ (values >> np.uint64(32))) * _MULTIPLIER
