@@ -22,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from podium.llm import textarrays as ta
+from podium.llm.bit_table import bit_tables, held
 from podium.llm.components import connected
 from podium.session import checkpoint_root
 from podium.sources.tables import read_table
 
 # Slots of the table of n-gram frequencies, which only decides the order.
 _SLOT_BITS = 18
-# Slots of the filter for texts that take part in some pair.
-_FILTER_BITS = 24
 
 
 class Shingler:
@@ -102,19 +101,13 @@ def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     neither the texts nor the ids have to be shuffled or collected whole; the
     join afterwards makes the choice exact.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS)) + 1  # buckets are numbered from 1
-    bits = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
-    wanted = np.zeros((1 << _FILTER_BITS) + 1, bool)
-    for bucket, part in zip(bits.column("bucket").to_pylist(), bits.column("bits").to_pylist()):
-        part = np.unpackbits(np.frombuffer(part, np.uint8), bitorder="little").astype(bool)
-        wanted[(bucket - 1) * len(part) + 1:bucket * len(part) + 1] = part
-    packed = np.packbits(wanted)
+    slot = F.xxhash64("doc_id")
+    wanted, = bit_tables(ids.select(slot.alias("key")), "key", F.lit(True))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, wanted = Shingler(words), np.unpackbits(packed).astype(bool)
+        shingler = Shingler(words)
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch.column(1).to_numpy(zero_copy_only=False)]))
+            batch = batch.filter(pa.array(held(wanted, batch.column(1).to_numpy().view(np.uint64))))
             for a, b, data, offsets in ta.blocks(batch.column(2)):
                 yield pa.record_batch([batch.column(0)[a:b], pa.array([x.tobytes() for x in shingler.sets(data, offsets)],
                                                                      pa.binary())], ["doc_id", "own"])
@@ -142,9 +135,37 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long")
 
 
-def _fits(n: Column, m: Column, percent: int) -> Column:
-    """Whether sets of these sizes can have the similarity."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that can have the similarity, from a row (a, n, b, m) for each common column.
+
+    The columns counted are the first of both sets in one order, so beyond them at
+    most the rest of one set can be common.
+    """
+    possible = F.col("common") + F.greatest(*[F.ceil(F.col(x) * percent / 100) - 1 for x in ("n", "m")])
+    return shared.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent).groupBy("a", "b").agg(
+        F.count("*").alias("common"), F.first("n").alias("n"), F.first("m").alias("m")).where(
+        possible * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b")
+
+
+def _repeated(columns: DataFrame) -> DataFrame:
+    """The rows of n-grams that several texts have, and a few others."""
+    often = columns.select(F.explode("first").alias("gram")).groupBy("gram").count().where("count > 1")
+    # N-grams are led by their frequency level, so their bits are spread anew.
+    several, = bit_tables(often.select(F.xxhash64("gram").alias("key")), "key", F.lit(True))
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = pa.array(held(several, batch.column("key").to_numpy().view(np.uint64)))
+            yield batch.filter(keep).select(["gram", "doc_id", "n"])
+    return columns.select(F.explode("first").alias("gram"), "doc_id", F.col("n_shingles").alias("n")).withColumn(
+        "key", F.xxhash64("gram")).mapInArrow(pick, "gram long, doc_id long, n long")
+
+
+def _links(docs: DataFrame, shared: DataFrame, words: int, percent: int) -> DataFrame:
+    """The similar pairs among texts that share columns."""
+    pairs = _candidates(shared, percent).checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return _similar(pairs, _sets_of(docs, ids, words), percent).checkpoint()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -162,27 +183,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = _signatures(docs, words, percent, _frequencies(docs, words)).checkpoint()
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "print").agg(
         F.min("doc_id").alias("class"))
-    columns = signed.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").select(
-        F.explode("first").alias("gram"), "doc_id", "n_shingles")
-    pivots = columns.groupBy("gram").agg(F.min(F.struct("doc_id", "n_shingles")).alias("pivot"),
-                                         F.max("doc_id").alias("other")).where("pivot.doc_id < other")
-    shared = columns.join(pivots.select("gram", "pivot"), "gram").checkpoint()
-    pairs = shared.where((F.col("doc_id") > F.col("pivot.doc_id")) & _fits(
-        F.col("n_shingles"), F.col("pivot.n_shingles"), percent)).select(
-        F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    sets = _sets_of(docs, shared.select("doc_id").distinct(), words).checkpoint()
-    links = _similar(pairs, sets, percent).checkpoint()
+    columns = _repeated(signed.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi"))
+    pivots = columns.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("pivot"))
+    shared = columns.join(pivots, "gram").where("doc_id > pivot.doc_id").checkpoint()
+    links = _links(docs, shared.select(F.col("pivot.doc_id").alias("a"), F.col("pivot.n").alias("n"),
+                                       F.col("doc_id").alias("b"), F.col("n").alias("m")), words, percent)
     groups = connected(links)
     # What the pivots did not join: texts of one column in different groups.
-    placed = shared.where("doc_id > pivot.doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "gram", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    other = placed.select("gram", F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"),
-                          F.col("component").alias("__other"))
-    rest = placed.join(other, "gram").where(
-        (F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("__other")) & _fits(
-            F.col("n_shingles"), F.col("m"), percent)).select(F.col("doc_id").alias("a"), "b").distinct()
-    more = _similar(rest, sets, percent).checkpoint()
-    groups = connected(links.unionByName(more))
+    placed = shared.select("gram", "doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.select("gram", F.col("doc_id").alias("a"), "n", F.coalesce("component", "doc_id").alias("one"))
+    other = placed.select("gram", F.col("a").alias("b"), F.col("n").alias("m"), F.col("one").alias("two"))
+    apart = placed.join(other, "gram").where("a < b and one <> two").select("a", "n", "b", "m")
+    groups = connected(links.unionByName(_links(docs, apart, words, percent)))
     members = signed.drop("first").join(classes, ["n_shingles", "print"], "left").join(
         groups.withColumnRenamed("node", "class"), "class", "left")
     return members.select("doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id"))

@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from podium.llm import textarrays as ta
+from podium.llm.bit_table import bit_tables, held
 from podium.session import checkpoint_root
 from podium.sources.tables import read_table
 
 LENGTH = 400
 # Stretches from which a key counts as hot.
 HOT = 500
-# Bits of the tables of repeated and of hot keys.
-_FILTER_BITS = 26
 # Bytes that are sorted in one suffix array, about.
 _SORTED_BYTES = 1 << 19
 _END = 0xFF  # never a byte of UTF-8 text
@@ -146,8 +145,8 @@ class Windows:
         return first[:-1][keep], last[keep]
 
 
-def _key_filters(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit tables of fixed size: keys of more than one stretch, and hot keys."""
+def _key_filters(docs: DataFrame, length: int) -> list[np.ndarray]:
+    """Bit tables: keys of more than one stretch, and hot keys."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(length)
         for batch in batches:
@@ -156,22 +155,8 @@ def _key_filters(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
                 first, last = windows.stretches(keys, windows.inside(offsets), offsets)
                 again = first[windows.doubled(first, last, keys, hashes)]
                 yield pa.record_batch([pa.array(keys[np.append(first, again)].view(np.int64))], ["key"])
-    slot = F.shiftrightunsigned("key", 64 - _FILTER_BITS) + 1  # buckets are numbered from 1
     often = docs.select("text").mapInArrow(count, "key long").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    bits = often.select(slot.alias("slot"), "n").groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("repeated"),
-        F.bitmap_construct_agg(F.when(F.col("n") >= HOT, F.bitmap_bit_position("slot"))).alias("hot")).toArrow()
-    tables = np.zeros((2, (1 << _FILTER_BITS) // 8), np.uint8)
-    size = 1 << 12
-    for bucket, *parts in zip(*(bits.column(c).to_pylist() for c in ("bucket", "repeated", "hot"))):
-        for table, part in zip(tables, parts):
-            table[(bucket - 1) * size:bucket * size] = np.frombuffer(part, np.uint8)
-    return tables[0], tables[1]
-
-
-def _held(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - _FILTER_BITS)
-    return (table[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return bit_tables(often, "key", F.col("n") > 1, F.col("n") >= HOT)
 
 
 _PIECES = "row long, start long, key long, print long, size long, loops boolean, piece binary"
@@ -184,8 +169,8 @@ def _stretches(texts: DataFrame, length: int, repeated: np.ndarray, hot: np.ndar
         for batch in batches:
             for a, _, data, offsets in ta.blocks(batch.column(1)):
                 keys, hashes = windows.keys(data, length // 2)
-                inside = windows.inside(offsets)[:len(keys)] & _held(repeated, keys)
-                common = inside & _held(hot, keys)
+                inside = windows.inside(offsets)[:len(keys)] & held(repeated, keys)
+                common = inside & held(hot, keys)
                 first, last = windows.stretches(keys, inside & ~common, offsets)
                 loops = windows.doubled(first, last, keys, hashes)
                 if common.any():
@@ -213,23 +198,24 @@ def _stretches(texts: DataFrame, length: int, repeated: np.ndarray, hot: np.ndar
 def _sorted_repeats(classes: DataFrame, length: int) -> DataFrame:
     """For each distinct stretch, the runs of windows that occur in others of its key."""
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        waiting: list[tuple] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
             out: list[tuple] = []
-            for (_, own, _), flags in zip(held, repeated_windows([piece for _, _, piece in held], length)):
+            for (_, own, _), flags in zip(waiting, repeated_windows([piece for _, _, piece in waiting], length)):
                 out += [(own, int(a), int(b)) for a, b in zip(*_runs(flags))]
             return pa.record_batch([pa.array([x[i] for x in out], pa.int64()) for i in range(3)], ["print", "first", "last"])
 
         for batch in batches:
             for key, own, piece in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                if size > _SORTED_BYTES and key != held[-1][0]:
+                if size > _SORTED_BYTES and key != waiting[-1][0]:
                     yield flush()
-                    held, size = [], 0
-                held.append((key, own, piece))
+                    waiting.clear()
+                    size = 0
+                waiting.append((key, own, piece))
                 size += len(piece)
-        if held:
+        if waiting:
             yield flush()
     return classes.select("key", "print", "piece").repartition("key").sortWithinPartitions("key").mapInArrow(
         search, "print long, first long, last long")
