@@ -173,7 +173,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", carry: list[str]
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(pieces)
         for batch in batches:
-            for first, end, data, offsets in ta.blocks(batch.column(0), 1 << 24):
+            for first, end, data, offsets in ta.blocks(batch.column(0), 1 << 23):
                 texts = batch.column(0)[first:end]
                 missing = texts.is_null().to_numpy(zero_copy_only=False)
                 ids, bounds = codec.encode(pc.fill_null(texts, ""))

@@ -27,7 +27,7 @@ LENGTH = 400
 # Stretches from which a key counts as hot.
 HOT = 500
 # Bytes that are sorted in one suffix array, about.
-_SORTED_BYTES = 1 << 19
+_SORTED_BYTES = 1 << 18
 _END = 0xFF  # never a byte of UTF-8 text
 
 
