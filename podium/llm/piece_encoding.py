@@ -199,7 +199,7 @@ def decode(coded: DataFrame, pieces: Pieces, column: str = "pieces", into: str =
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
             data, bounds = codec.decode(ids, np.concatenate([[0], np.cumsum(sizes)]))
-            texts = pa.array([None if x is None else data[a:b].tobytes().decode("utf-8", "replace")
+            texts = pa.array([None if not x.is_valid else data[a:b].tobytes().decode("utf-8", "replace")
                               for x, a, b in zip(lists, bounds[:-1], bounds[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], [*carry, into])
 
