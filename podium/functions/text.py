@@ -94,7 +94,7 @@ def is_rank_cell(rank_raw: Column) -> Column:
 
     Round separators such as 'Finále', blanks and nulls are false, never null.
     """
-    return F.coalesce(rank_raw.contains("-") | rank_raw.rlike(r"^\p{N}+$"), F.lit(False))
+    return F.coalesce(rank_raw.contains("-") | rank_raw.rlike(r"^\p{N}+\z"), F.lit(False))
 
 
 def parse_rank(rank_raw: Column) -> Column:

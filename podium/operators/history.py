@@ -17,6 +17,9 @@ of all competitions.  Same-day results always fall into the same piece.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +37,6 @@ def history_window():
     return Window.partitionBy(*HISTORY_KEYS).orderBy(*HISTORY_ORDER)
 
 
-def partition_histories(rows: DataFrame) -> DataFrame:
-    """Kept for callers that prepare rows; the history windows plan their own partitioning."""
-    return rows
-
-
 def _day(c: str = "event_date") -> Column:
     return F.datediff(F.col(c), F.lit("1970-01-01").cast("date"))
 
@@ -94,7 +92,10 @@ def add_history_features(rows: DataFrame, ranges: int = HISTORY_RANGES) -> DataF
     prefix = per_piece.withColumns(prefix_cols).drop("_rows", "_first_day", "_last",
                                                      *[f"_total_{s}" for s in RESULT_COLUMNS.values()])
 
-    joined = with_local.join(prefix, [*HISTORY_KEYS, "_piece"])
+    # A category that does not split has a null class, and its rows keep their history too.
+    keys = [*HISTORY_KEYS, "_piece"]
+    prefix = prefix.withColumnsRenamed({c: f"_key_{c}" for c in keys})
+    joined = with_local.join(prefix, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in keys]))
     seq = F.col("_offset") + F.col("_lseq")
 
     def previous(short: str) -> Column:

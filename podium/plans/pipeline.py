@@ -10,23 +10,25 @@ for long runs and lets a rerun start from the last finished stage.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators import cleaning, history, publications, results
+from podium.session import checkpoint_root
 from podium.sources import pages
 from podium.sources.tables import Tables
 
 
 def reused(df: DataFrame) -> DataFrame:
-    """Keep a stage that several later branches read, spilling to disk when needed.
+    """A stage that several later branches read, written once below the shared checkpoint folder.
 
     The later branches (club counts per event, last day per history, club
     counts for bucketing) would otherwise each recompute the stage from the
-    raw tables.  Blocks lost with an executor are recomputed from lineage.
+    raw tables.  Every call writes anew, so a later run sees tables that have
+    changed, and a lost executor takes nothing with it.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def validated(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -45,9 +47,9 @@ def compiled_from(rows: DataFrame, t: Tables) -> DataFrame:
 
 
 def history_input(t: Tables) -> DataFrame:
-    """Compiled results that belong to a history, partitioned for the history windows."""
+    """Compiled results that belong to a history."""
     full, _ = compiled(t)
-    return history.partition_histories(history.history_rows(reused(full)))
+    return history.history_rows(reused(full))
 
 
 def with_history(t: Tables) -> DataFrame:
@@ -73,8 +75,7 @@ def model_table(t: Tables) -> DataFrame:
 
 def model_table_of(full: DataFrame) -> DataFrame:
     """The modelling table from compiled results, for example a stored copy of them."""
-    rows = history.previous_class_stats(history.add_history_features(
-        history.partition_histories(history.history_rows(full))))
+    rows = history.previous_class_stats(history.add_history_features(history.history_rows(full)))
     modelled = cleaning.bucket_rare_values(cleaning.recode_countries(rows), "club")
     return cleaning.filter_valid_rows(cleaning.model_columns(modelled).distinct())
 

@@ -102,7 +102,7 @@ def test_history_features(spark):
     df = spark.createDataFrame(rows, "competition_id long, row_pos int, couple string, skill_class string, "
                                      "discipline string, event_date date, obtained_points long, "
                                      "obtained_final int, rank long")
-    out = history.previous_class_stats(history.add_history_features(history.partition_histories(df)))
+    out = history.previous_class_stats(history.add_history_features(df))
     got = [(r.first_in_class, r.avg_points, r.avg_finals, r.avg_rank, r.participations, r.days_in_class,
             r.days_since_first, r.prev_participations, r.days_in_prev_class)
            for r in out.orderBy("competition_id").collect()]
@@ -133,3 +133,13 @@ def test_history_features_do_not_depend_on_ranges(spark, data_dir, ranges):
     split = {tuple(r) for r in history.add_history_features(rows, ranges=ranges).select(*cols).collect()}
     whole = {tuple(r) for r in history.add_history_features(rows, ranges=64).select(*cols).collect()}
     assert split == whole
+
+
+def test_null_class_keeps_its_history(spark):
+    """Rows whose category names no class form a history of their own."""
+    day = dt.date(2020, 1, 1)
+    rows = [("A - B", None, None, day + dt.timedelta(days=30 * i), i, 1, 10 + i, 0, 3) for i in range(3)]
+    df = spark.createDataFrame(rows, "couple string, skill_class string, discipline string, event_date date, "
+                                     "competition_id long, row_pos int, obtained_points long, obtained_final int, rank long")
+    found = history.add_history_features(df, ranges=2).orderBy("event_date").collect()
+    assert [(r.participations, r.prev_points, r.days_in_class) for r in found] == [(0, 0, 0), (1, 10, 30), (2, 11, 60)]
