@@ -173,15 +173,16 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", carry: list[str]
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(pieces)
         for batch in batches:
-            for first, end, data, offsets in ta.blocks(batch.column(0), 1 << 23):
+            for first, end, _, _ in ta.blocks(batch.column(0), 1 << 22):
                 texts = batch.column(0)[first:end]
                 missing = texts.is_null().to_numpy(zero_copy_only=False)
                 ids, bounds = codec.encode(pc.fill_null(texts, ""))
-                back, starts = codec.decode(ids, bounds)
-                same = np.diff(starts) == np.diff(offsets)
-                if not (same.all() and np.array_equal(back, data)):
-                    same = np.array([back[a:b].tobytes() == data[c:d].tobytes() for a, b, c, d in
-                                     zip(starts[:-1], starts[1:], offsets[:-1], offsets[1:])])
+                same = np.ones(end - first, bool)
+                for a, b, data, offsets in ta.blocks(texts):
+                    back, starts = codec.decode(ids[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
+                    if not np.array_equal(back, data):
+                        same[a:b] = [back[i:j].tobytes() == data[k:m].tobytes() for i, j, k, m in
+                                     zip(starts[:-1], starts[1:], offsets[:-1], offsets[1:])]
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32), mask=np.append(missing, False)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
                     [*(c[first:end] for c in batch.columns[1:]), lists, pa.array(np.diff(bounds), mask=missing),
