@@ -18,7 +18,7 @@ from podium.sources.tables import read_table
 K = 5
 SCALE = 256
 QUERY_BLOCK = 8192
-VECTOR_BLOCK = 65536
+VECTOR_BLOCK = 8192
 _TILE = 2048
 _EXACT = float(1 << 53)
 
