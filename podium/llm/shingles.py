@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     checkpoint_root(docs.sparkSession)
     signed = _signatures(docs, words, percent, _frequencies(docs, words)).checkpoint()
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "print").agg(
-        F.min("doc_id").alias("class"))
+        F.min("doc_id").alias("class")).checkpoint()  # stored, so that the last join can split a hot class
     columns = _repeated(signed.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi"))
     pivots = columns.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("pivot"))
     shared = columns.join(pivots, "gram").where("doc_id > pivot.doc_id").checkpoint()
