@@ -9,8 +9,9 @@ matrix with its transpose.  It is sparse, and only a part of it is computed:
   are multiplied.  The order puts n-grams that many texts share last.
 * In a column each text first meets one pivot, and pairs that cannot reach the
   similarity by their sizes are discarded.  Exact overlap counts of the remaining
-  pairs give links and groups.  Then only texts of a column that are still in
-  different groups meet each other.
+  pairs give links and groups.  Then all texts of a column that are still in
+  different groups meet each other, the pivot among them, so that every common
+  column of such a pair is counted.
 """
 
 from __future__ import annotations
@@ -139,7 +140,8 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that can have the similarity, from a row (a, n, b, m) for each common column.
 
     The columns counted are the first of both sets in one order, so beyond them at
-    most the rest of one set can be common.
+    most the rest of one set can be common.  A pair of which ``shared`` lacks some
+    common columns may be missed.
     """
     possible = F.col("common") + F.greatest(*[F.ceil(F.col(x) * percent / 100) - 1 for x in ("n", "m")])
     return shared.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent).groupBy("a", "b").agg(
@@ -185,11 +187,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("class")).checkpoint()  # stored, so that the last join can split a hot class
     columns = _repeated(signed.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi"))
     pivots = columns.groupBy("gram").agg(F.min(F.struct("doc_id", "n")).alias("pivot"))
-    shared = columns.join(pivots, "gram").where("doc_id > pivot.doc_id").checkpoint()
-    links = _links(docs, shared.select(F.col("pivot.doc_id").alias("a"), F.col("pivot.n").alias("n"),
-                                       F.col("doc_id").alias("b"), F.col("n").alias("m")), words, percent)
+    shared = columns.join(pivots, "gram").checkpoint()
+    links = _links(docs, shared.where("doc_id > pivot.doc_id").select(
+        F.col("pivot.doc_id").alias("a"), F.col("pivot.n").alias("n"),
+        F.col("doc_id").alias("b"), F.col("n").alias("m")), words, percent)
     groups = connected(links)
-    # What the pivots did not join: texts of one column in different groups.
+    # What the pivots did not join: texts of one column in different groups.  A pair can have other
+    # pivots in some of its columns, so only here are all of its columns counted.
     placed = shared.select("gram", "doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select("gram", F.col("doc_id").alias("a"), "n", F.coalesce("component", "doc_id").alias("one"))
     other = placed.select("gram", F.col("a").alias("b"), F.col("n").alias("m"), F.col("one").alias("two"))

@@ -36,8 +36,8 @@ def test_suffix_order_is_sorted():
         assert order == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
-def test_near_duplicates_match_brute_force(docs, texts, no_docs, words, percent):
+def near_groups(texts, words, percent):
+    """Set size and group of every text, by comparing all pairs."""
     sets = {}
     for key, text in texts:
         own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
@@ -48,12 +48,28 @@ def test_near_duplicates_match_brute_force(docs, texts, no_docs, words, percent)
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
+@pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
+def test_near_duplicates_match_brute_force(docs, texts, no_docs, words, percent):
+    groups = near_groups(texts, words, percent)
     found = shingles.near_duplicates(docs, words, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
-    assert len(set(group.values())) < len(group)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups
+    assert len({group for _, group in groups.values()}) < len(groups)
     assert shingles.near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_that_share_a_passage_with_an_earlier_text(spark):
+    texts = []
+    for at in range(14):  # texts made up for the test: a passage, then two near copies that hold it
+        own = [f"w{at}x{i}" for i in range(23)]
+        texts += [" ".join(own[at:at + 10]), " ".join(own), " ".join(own[:-1] + ["changed"])]
+    texts = list(enumerate(texts))
+    found = shingles.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == near_groups(texts, 4, 85)
+
+
 def test_pieces_round_trip(docs, texts, no_docs):
     pieces = piece_encoding.Pieces.load(piece_encoding.model_path())
     coded = piece_encoding.encode(docs, pieces)
