@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from podium.sources.tables import read_table
 
-# Words of a window that count (1) or are ignored (0).
-MASKS = ("11010011", "10110101")
+# Words of a window that count (1) or are ignored (0).  However the changed words lie in 8 to 16 aligned
+# words of which 75 per cent are equal, one of the masks ignores all those of some window.
+MASKS = ("11110100", "11101100", "11010011", "11001011", "10111001", "10011110", "10001111", "01111010", "01100111",
+         "01011101", "00110111")
 # An overlap is this many aligned words, of which at least this share is equal.
 OVERLAP = 16
 SHARE = 0.75
@@ -35,10 +37,12 @@ def words(text: Column) -> Column:
     return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 
-def _seeds(tokens: Column, at: Column) -> Column:
-    """The hash of every mask laid on the words from position ``at`` (from 1) on."""
-    return F.array(*[F.xxhash64(F.lit(i), *[F.get(tokens, at + (k - 1)) for k, bit in enumerate(mask) if bit == "1"])
-                     for i, mask in enumerate(MASKS)])
+def _seeded(places: DataFrame, tokens: str, at: str) -> DataFrame:
+    """One row for each mask, with its hash of the words from position ``at`` (from 1) on."""
+    # The masks share the hashes of the words, so each word of a window is read once.
+    window = places.select("*", *[F.xxhash64(F.get(tokens, F.col(at) + (k - 1))).alias(f"__w{k}") for k in range(_SPAN)])
+    seeds = [F.xxhash64(F.lit(i), *[f"__w{k}" for k, bit in enumerate(mask) if bit == "1"]) for i, mask in enumerate(MASKS)]
+    return window.select(*places.columns, F.explode(F.array(*seeds)).alias("__seed"))
 
 
 def _positions(tokens: Column) -> Column:
@@ -62,12 +66,11 @@ def overlaps(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str =
     blocks = -(-total // BLOCK_WORDS) or 1
     tokens = docs.select(F.col(key).alias("__key"), words(F.col(text)).alias("__words"))
     places = tokens.select("__key", "__words", _positions(F.col("__words")).alias("__at"))
-    seeded = places.select("*", F.explode(_seeds(F.col("__words"), F.col("__at"))).alias("__seed"))
+    seeded = _seeded(places, "__words", "__at")
     found = None
     for block in range(blocks):
         part = held.where(F.pmod(F.xxhash64("__own"), F.lit(blocks)) == block)
-        seeds = part.select("*", _positions(F.col("__own")).alias("__from"))
-        seeds = seeds.select("*", F.explode(_seeds(F.col("__own"), F.col("__from"))).alias("__seed"))
+        seeds = _seeded(part.select("*", _positions(F.col("__own")).alias("__from")), "__own", "__from")
         hits = seeded.join(F.broadcast(seeds), "__seed")
         pairs = _compared(hits, overlap).groupBy("__key", "__item", "compared").agg(F.max("matched").alias("matched"))
         found = pairs if found is None else found.unionByName(pairs)

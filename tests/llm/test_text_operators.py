@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, round trips and held-out labels."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -113,6 +114,22 @@ def test_benchmark_passages_with_substitutions(spark, docs, texts, no_docs):
     assert decontamination.overlaps(no_docs, items).count() == decontamination.overlaps(docs, items.limit(0)).count() == 0
 
 
+def test_every_arrangement_of_changed_words_leaves_a_seed():
+    ignored = [{k for k, bit in enumerate(mask) if bit == "0"} for mask in decontamination.MASKS]
+    for length in range(8, decontamination.OVERLAP + 1):
+        for changed in itertools.combinations(range(length), int(length * (1 - decontamination.SHARE))):
+            windows = [{x - at for x in changed if at <= x < at + 8} for at in range(length - 7)]
+            assert any(window <= mask for window in windows for mask in ignored), (length, changed)
+
+
+def test_benchmark_passage_with_every_fourth_word_replaced(spark, texts):
+    passage = texts[11][1].split()
+    changed = " ".join(w if i % 4 else f"other{i}" for i, w in enumerate(passage))
+    found = decontamination.overlaps(spark.createDataFrame([(1, changed)], "doc_id long, text string"),
+                                     spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.matched, r.compared) for r in found.collect()] == [(1, 7, 12, 16)]
+
+
 def test_hidden_words_are_restored_and_scored(spark, no_docs):
     # Made up: "grumblefish" stands for a toxic word.
     draw = random.Random(3)
