@@ -130,12 +130,23 @@ def test_benchmark_passage_with_every_fourth_word_replaced(spark, texts):
     assert [(r.doc_id, r.item_id, r.matched, r.compared) for r in found.collect()] == [(1, 7, 12, 16)]
 
 
-def test_hidden_words_are_restored_and_scored(spark, no_docs):
+@pytest.fixture(scope="module")
+def toxicity_model(spark):
     # Made up: "grumblefish" stands for a toxic word.
     draw = random.Random(3)
     plain = lambda: " ".join(draw.choice(["calm", "river", "stone", "light", "paper", "garden"]) for _ in range(12))
     rows = [(i, plain() + (" grumblefish " + plain() if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    return toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+
+
+def test_hidden_words_at_the_edges_of_neighbouring_texts(spark, toxicity_model):
+    texts = ["calm river end.", "gr.umblefish", "stone", "9rumblefish calm", "", "river gr.umblefish", "paper"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in toxicity.score(rows, toxicity_model).collect() if r.predicted} == {1, 3, 5}
+
+
+def test_hidden_words_are_restored_and_scored(spark, no_docs, toxicity_model):
+    model = toxicity_model
     tests = {1: "calm gr0mblef1sh".replace("0", "u") + " river", 2: "g r u m b l e f i s h", 3: "grumblefiiiiish", 4: "calm river",
              5: None, 6: "", 7: "gru.mble.fish stone"}
     found = toxicity.score(spark.createDataFrame(list(tests.items()), "doc_id long, text string"), model).collect()
