@@ -145,6 +145,13 @@ def test_hidden_words_at_the_edges_of_neighbouring_texts(spark, toxicity_model):
     assert {r.doc_id for r in toxicity.score(rows, toxicity_model).collect() if r.predicted} == {1, 3, 5}
 
 
+def test_long_hidden_words_are_restored_whole(spark, toxicity_model):
+    texts = ["gr" + "u" * 50 + "mblefish", "g" + "." * 60 + "r.umblefish", "9" * 60 + "rumblefish", "c" + "a" * 50 + "lm"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.score(rows, toxicity_model).collect() if r.predicted} == {0, 1, 2}
+    assert len(toxicity.restore("m0r.n" * 20_000, toxicity_model.characters)) > 50_000
+
+
 def test_hidden_words_are_restored_and_scored(spark, no_docs, toxicity_model):
     model = toxicity_model
     tests = {1: "calm gr0mblef1sh".replace("0", "u") + " river", 2: "g r u m b l e f i s h", 3: "grumblefiiiiish", 4: "calm river",
