@@ -205,7 +205,7 @@ def decode(coded: DataFrame, pieces: Pieces, column: str = "pieces", into: str =
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], [*carry, into])
 
     carry = [c for c in coded.columns if c != into]
-    schema = coded.select(*carry, F.lit("").alias(into)).schema
+    schema = coded.select(*carry, F.lit(None).cast("string").alias(into)).schema
     return coded.select(F.col(column).alias("__ids"), *carry).mapInArrow(run, schema)
 
 
