@@ -23,7 +23,7 @@ from podium.sources.tables import read_table
 
 CENTROIDS = 40
 ROUNDS = 5
-PIVOTS = 12
+PIVOTS = 32
 # A pivot that rises less than this share of the widest distance over the others' base adds nothing.
 _FLAT = 1e-3
 # Relative error of one step of floating-point arithmetic, with room for sums.
