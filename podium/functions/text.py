@@ -157,42 +157,3 @@ def recode_country(country: Column) -> Column:
     for old, new in COUNTRY_RENAMES.items():
         renamed = F.when(country == old, F.lit(new)).otherwise(renamed)
     return F.when(renamed.isin(RARE_COUNTRIES), F.lit("Other")).otherwise(renamed)
-
-
-def html_entities(c: Column) -> Column:
-    """Decode the HTML entities that appear in stored pages.
-
-    Named entities for markup characters and the no-break space, plus decimal
-    and hexadecimal character references, are decoded inside the JVM.  '&amp;'
-    goes last so that an escaped entity is not decoded twice.
-    """
-    out = c
-    for entity, char in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-                         ("&apos;", "'"), ("&nbsp;", "\u00a0")]:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    out = _numeric_references(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
-
-
-def _numeric_references(c: Column) -> Column:
-    """Replace ``&#NNN;`` and ``&#xHH;`` references by their characters.
-
-    The text is cut at '&#'; each later piece starts with a reference, which
-    is turned into its code point with ``chr`` (``char`` in Spark SQL handles
-    only 0-255, so ``decode`` of a big-endian UTF-32 value is used instead).
-    """
-    pieces = F.split(c, "&#", -1)
-
-    def decode_piece(p: Column) -> Column:
-        m = F.regexp_extract(p, r"^([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});", 1)
-        hexa = m.startswith("x") | m.startswith("X")
-        code = F.when(hexa, F.conv(F.substring(m, 2, 10), 16, 10)).otherwise(m).try_cast("bigint")
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        valid = (m != "") & code.between(1, 0x10FFFF)
-        return F.when(valid, F.concat(char, F.substring(p, F.length(m) + 2, 1 << 30))).otherwise(
-            F.concat(F.lit("&#"), p))
-
-    head = F.element_at(pieces, 1)
-    tail = F.slice(pieces, 2, 1 << 30)
-    joined = F.concat(head, F.array_join(F.transform(tail, decode_piece), ""))
-    return F.when(c.contains("&#"), joined).otherwise(c)

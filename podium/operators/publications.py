@@ -177,13 +177,14 @@ def field_size(raw: DataFrame) -> DataFrame:
     return sized.filter(F.col("n") > 0)
 
 
-def check_tables(raw: DataFrame, category_map: DataFrame) -> DataFrame:
+def check_tables(raw: DataFrame, category_map: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """The results table of each last publication with its unified category and ``reason``.
 
     ``reason`` is 'accepted' or the first failing check: the header checks,
-    then a category missing from the curated map.
+    then a category missing from the curated map.  ``latest`` gives the
+    competition_id of the last publications, if the caller knows them.
     """
-    latest = latest_competitions(raw)
+    latest = latest_competitions(raw) if latest is None else latest
     tables = results_tables(raw).join(latest, "competition_id", "left_semi")
     return (tables.join(unique_categories(category_map), "category_raw", "left")
             .withColumn("reason", header_reason(F.col("header")))
@@ -219,6 +220,12 @@ def validate_result_tables(raw: DataFrame, category_map: DataFrame) -> tuple[Dat
     return split_checked(check_tables(raw, category_map), raw)
 
 
+def validated_competitions(raw: DataFrame, category_map: DataFrame) -> DataFrame:
+    """(competition_id, year, month) of the competitions with at least one validated row."""
+    checked = check_tables(raw, category_map).filter(F.col("reason") == ACCEPTED)
+    return checked.filter(_ranked_count() > 0).select("competition_id", "year", "month")
+
+
 def rows_per_month(validated: DataFrame) -> DataFrame:
     """(year, month, rows, competitions) of validated rows."""
     return validated.groupBy("year", "month").agg(

@@ -25,8 +25,8 @@ RESULT_COLUMNS = ["competition_id", "row_pos", "couple", "n", "judges", "categor
                   "obtained_final", "obtained_points", "points_after", "finals_after", "points_before",
                   "finals_before", "rank", "finalist", "unique_clubs", "label", "age_group", "skill_class",
                   "discipline", "event_date", "title"]
-# The narrower export: no raw cells, no helper counts, no identifiers of text.
-NARROW_DROP = ["rank_raw", "club_raw", "gained_raw", "total_raw", "unique_clubs", "event", "category", "judges"]
+# Columns that only describe the competition; the narrower data set lacks them.
+NARROW_DROP = ["judges", "category", "event", "unique_clubs"]
 
 
 def parse_cells(validated: DataFrame) -> DataFrame:

@@ -124,9 +124,10 @@ def holdout_competition_split(spark: SparkSession, base: str, title: str | None
     """Model rows of one competition, by title and category parts, against all others.
 
     Without parameters the competition with the most model rows is held out;
-    it is chosen with one aggregation over the rows.
+    it is chosen with one aggregation over the rows.  Rows that the model table
+    would leave out are part of the split too.
     """
-    rows = model_rows_with_ids(spark, base)
+    rows = pipeline.model_rows(Tables(spark, base))
     if title is None:
         top = (rows.groupBy("title", "age_group", "skill_class", "discipline").count()
                .orderBy(F.desc("count"), "title", "age_group", "skill_class", "discipline").first())

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions import text as T
-from podium.operators import links, publications
+from podium.operators import categories, couples, coverage, links, page_results, publications
 from podium.plans import pipeline
+from podium.session import scratch_location
 from podium.sources import pages
+from podium.sources.runs import StageRun, current_stages
 from podium.sources.tables import Tables
 
 
@@ -135,3 +137,37 @@ def publication_lag(spark: SparkSession, base: str) -> DataFrame:
     lag = (F.col("year") * 12 + F.col("month")) - (F.year(day) * 12 + F.month(day))
     return comps.select("category_raw", lag.cast("int").alias("lag_months")).groupBy(
         "category_raw", "lag_months").agg(F.count("*").alias("competitions"))
+
+
+def results_from_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Validated result rows worked out from the fetched pages, without scraped tables.
+
+    Stores the page tables, the validated rows by month and the rejects as one run
+    below ``out``, by default a new folder under the session's checkpoint folder.
+    """
+    t, out = Tables(spark, base), out or scratch_location(spark, "pages")
+    run = StageRun(spark, out)
+    kept = run.write("curated_links", filter_curated_links(spark, base), by_month=True)
+    tables = run.write("page_tables", pages.extract_result_tables(t.result_pages))
+    rows, rejects = page_results.results_from_pages(kept, tables, t.category_map)
+    run.write("validated", rows, by_month=True)
+    run.write("rejects", rejects)
+    run.publish()
+    return current_stages(spark, out)["validated"]
+
+
+def listing_month_coverage(spark: SparkSession, base: str, first: str = "2001-01", last: str = "2023-12") -> DataFrame:
+    """What was fetched, scraped and validated of every listing month from ``first`` to ``last``."""
+    t = Tables(spark, base)
+    return coverage.listing_month_coverage(t.listing_pages, t.raw_tables, t.category_map, first, last)
+
+
+def category_map_check(spark: SparkSession, base: str) -> DataFrame:
+    """Doubled, conflicting, unused and missing keys of the curated category table."""
+    t = Tables(spark, base)
+    return categories.category_map_check(t.category_map, pages.extract_listing_links(t.listing_pages), t.raw_tables)
+
+
+def couple_identities(spark: SparkSession, base: str) -> DataFrame:
+    """The spellings under which each couple appears in the validated rows."""
+    return couples.couple_identities(pipeline.validated(Tables(spark, base))[0])

@@ -2,105 +2,75 @@
 
 Each stage is written before the next one starts, and the next one reads
 the stored copy.  That cuts the lineage between stages (a lost executor
-costs at most the current stage), lets an operator inspect any stage, and
-lets a rerun skip stages that are already stored.
+costs at most the current stage) and lets an operator inspect any stage.
+A run replaces the one before as a whole, see ``podium.sources.runs``.
 
-Stages under the output folder:
+Stages of a full run:
 
 - ``links`` and ``curated_links``: competition links of the listing pages,
   all and kept by the curated categories, partitioned by year and month;
 - ``link_audit``: kept and total links per listing month;
+- ``page_tables``: the tables of the fetched result pages;
 - ``validated``: validated result rows, partitioned by year and month;
-- ``rejects``: every rejected page, table and row, partitioned by stage;
-- ``results_full`` and ``results``: compiled results as named data sets,
-  with and without the raw text cells;
-- ``model_table``: the modelling table as a named data set.
+- ``rejects``: every rejected page, table and row;
+- ``results`` and ``narrow_results``: compiled results, with and without the
+  columns that only describe the competition;
+- ``model``: the modelling table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators import links, publications, results
 from podium.plans import pipeline
-from podium.sources import pages, store
 from podium.session import scratch_location
+from podium.sources import pages, store
+from podium.sources.runs import StageRun, current_stages
 from podium.sources.tables import Tables
 
+REPORTED = ["links", "curated_links", "page_tables", "validated", "rejects", "results", "narrow_results", "model"]
+
+
+def run_all(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
+    """Store every stage from the pages and tables in ``base`` below ``out``; returns the stored stages."""
+    t, run = Tables(spark, base), StageRun(spark, out)
+    found = run.write("links", pages.extract_listing_links(t.listing_pages), by_month=True)
+    run.write("curated_links", links.filter_curated_links(found, t.category_map), by_month=True)
+    run.write("link_audit", links.filter_audit(found, t.category_map))
+    run.write("page_tables", pages.extract_result_tables(t.result_pages))
+    checked = pipeline.reused(publications.check_tables(t.raw_tables, t.category_map))
+    rows, tables = publications.split_checked(checked, t.raw_tables)
+    full, unparsed = results.compile_results(run.write("validated", rows, by_month=True), t.rule_bands)
+    full = run.write("results", full.select(*results.RESULT_COLUMNS))
+    run.write("rejects", pipeline.reject_rows(t, tables, unparsed))
+    run.write("narrow_results", full.drop(*results.NARROW_DROP))
+    run.write("model", pipeline.model_table_of(full))
+    run.publish()
+    return current_stages(spark, out)
+
+
+def stage_report(stages: dict[str, DataFrame]) -> DataFrame:
+    """(stage, year, month, rows, columns): what each stored stage holds, and the validated rows per listing month."""
+    def counted(stage: str, *months: str) -> DataFrame:
+        rows = stages[stage].groupBy(*months) if months else stages[stage]
+        month = [F.col(x).cast("int") if months else F.lit(None).cast("int").alias(x) for x in store.MONTH_COLUMNS]
+        return rows.agg(F.count("*").alias("rows")).select(
+            F.lit(stage).alias("stage"), *month, "rows", F.lit(len(stages[stage].columns)).cast("bigint").alias("columns"))
+
+    report = counted("validated", *store.MONTH_COLUMNS)
+    for stage in REPORTED:
+        report = report.unionByName(counted(stage))
+    return report
 
-@dataclass
-class StageReport:
-    """Rows and columns stored per stage, and the rows per listing month."""
-
-    counts: dict[str, tuple[int, int]] = field(default_factory=dict)
-    rows_per_month: list[tuple[int, int, int, int]] = field(default_factory=list)
-
-
-def write_rejects(df: DataFrame, path: str) -> None:
-    """Store reject-log rows, replacing the stages they belong to."""
-    typed = df.withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int"))
-    (typed.select(*publications.REJECT_COLUMNS).hint("rebalance", "stage").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("stage").parquet(path))
-
-
-def store_links(spark: SparkSession, base: str, out: str, report: StageReport) -> None:
-    """Links of the listing pages, the curated ones, the audit and the listing rejects."""
-    t = Tables(spark, base)
-    found = pages.extract_listing_links(t.listing_pages)
-    store.write_by_month(found, f"{out}/links")
-    stored = store.read_stage(spark, f"{out}/links")
-    store.write_by_month(links.filter_curated_links(stored, t.category_map), f"{out}/curated_links")
-    links.filter_audit(stored, t.category_map).write.mode("overwrite").parquet(f"{out}/link_audit")
-    write_rejects(pages.listing_rejects(t.listing_pages).unionByName(pages.page_rejects(t.result_pages)),
-                  f"{out}/rejects")
-    report.counts["links"] = (stored.count(), len(stored.columns))
-
-
-def store_validated(spark: SparkSession, base: str, out: str, report: StageReport) -> DataFrame:
-    """Validated rows by month and the rejected tables; returns the stored rows."""
-    t = Tables(spark, base)
-    rows, rejected = publications.validate_result_tables(t.raw_tables, t.category_map)
-    write_rejects(rejected, f"{out}/rejects")
-    store.write_by_month(rows, f"{out}/validated")
-    stored = store.read_stage(spark, f"{out}/validated").select(*publications.VALIDATED_COLUMNS)
-    per_month = publications.rows_per_month(stored).orderBy("year", "month")
-    report.rows_per_month = [(r["year"], r["month"], r["rows"], r["competitions"]) for r in per_month.collect()]
-    report.counts["validated"] = (sum(r[2] for r in report.rows_per_month), len(stored.columns))
-    return stored
-
-
-def store_results(spark: SparkSession, base: str, out: str, validated: DataFrame,
-                  report: StageReport, overwrite: bool = True) -> DataFrame:
-    """Compiled results, full and narrow, and the rejects of rows that do not convert."""
-    t = Tables(spark, base)
-    full, rejected = results.compile_results(validated, t.rule_bands)
-    write_rejects(rejected, f"{out}/rejects")
-    stored, rep = store.export_dataset(full, out, "results_full", overwrite)
-    report.counts["results_full"] = (rep.rows, rep.columns)
-    narrow = stored.drop(*results.NARROW_DROP)
-    _, rep = store.export_dataset(narrow, out, "results", overwrite)
-    report.counts["results"] = (rep.rows, rep.columns)
-    return stored
-
-
-def store_model_table(out: str, full: DataFrame, report: StageReport, overwrite: bool = True) -> DataFrame:
-    """The modelling table as the named data set ``model_table``."""
-    stored, rep = store.export_dataset(pipeline.model_table_of(full), out, "model_table", overwrite)
-    report.counts["model_table"] = (rep.rows, rep.columns)
-    return stored
 
+def stored_stage_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run and store all stages, then report them.
 
-def run_all(spark: SparkSession, base: str, out: str, overwrite: bool = True) -> StageReport:
-    """Run every stage from the stored pages and tables in ``base`` into ``out``."""
-    report = StageReport()
-    store_links(spark, base, out, report)
-    validated = store_validated(spark, base, out, report)
-    full = store_results(spark, base, out, validated, report, overwrite)
-    store_model_table(out, full, report, overwrite)
-    return report
+    Without ``out`` a new folder under the session's checkpoint folder is used.
+    """
+    return stage_report(run_all(spark, base, out or scratch_location(spark, "stages")))
 
 
 def export_named_dataset(spark: SparkSession, base: str, name: str = "model_table", root: str | None = None,
@@ -114,11 +84,3 @@ def export_named_dataset(spark: SparkSession, base: str, name: str = "model_tabl
     root = root or scratch_location(spark, "export")
     stored, _ = store.export_dataset(pipeline.model_table(Tables(spark, base)), root, name, overwrite)
     return stored
-
-
-def stage_rows(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """A stored month-partitioned stage, for inspection."""
-    stage = store.read_stage(spark, f"{out}/{name}")
-    if stage is None:
-        raise FileNotFoundError(f"{out}/{name}")
-    return stage.withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int"))

@@ -80,13 +80,14 @@ def model_table_of(full: DataFrame) -> DataFrame:
     return cleaning.filter_valid_rows(cleaning.model_columns(modelled).distinct())
 
 
+def reject_rows(t: Tables, tables: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rejected pages of ``t`` together with the rejected ``tables`` and ``rows``."""
+    log = pages.listing_rejects(t.listing_pages).select(*publications.REJECT_COLUMNS)
+    for more in (pages.page_rejects(t.result_pages), tables, rows):
+        log = log.unionByName(more.select(*publications.REJECT_COLUMNS))
+    return log.withColumns({c: F.col(c).cast("int") for c in ("year", "month")})
+
+
 def rejects(t: Tables) -> DataFrame:
     """Every rejected page, table and row of ingestion and compilation."""
-    listing = pages.listing_rejects(t.listing_pages)
-    page = pages.page_rejects(t.result_pages)
-    _, tables = validated(t)
-    _, rows = compiled(t)
-    cols = publications.REJECT_COLUMNS
-    return (listing.select(*cols).unionByName(page.select(*cols)).unionByName(tables.select(*cols))
-            .unionByName(rows.select(*cols))
-            .withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int")))
+    return reject_rows(t, validated(t)[1], compiled(t)[1])

@@ -10,7 +10,7 @@ filters into the Parquet scan of whatever query uses them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 TABLE_NAMES = ("raw_tables", "result_pages", "listing_pages", "category_map", "rule_bands")
 
@@ -24,6 +24,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def in_months(table: DataFrame, first: str, last: str) -> DataFrame:
+    """The rows of the listing months from ``first`` to ``last``, both given as ``yyyy-MM``.
+
+    The conditions compare the stored columns themselves, so they reach the scan.
+    """
+    (y0, m0), (y1, m1) = (map(int, month.split("-")) for month in (first, last))
+    year, month = F.col("year"), F.col("month")
+    return table.where(year.between(y0, y1) & ((year > y0) | (month >= m0)) & ((year < y1) | (month <= m1)))
+
+
 class Tables:
     """The stored tables under one folder, read on first use."""
 

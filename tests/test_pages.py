@@ -1,8 +1,7 @@
 """Page extraction against an independent parse with Python's own HTML parser.
 
-The jobs parse pages with Spark's regular expressions; here the same pages
-are parsed element by element with ``html.parser`` and the results must be
-equal, on the smallest tables and on the odd copy.
+The stored pages are parsed here by a simpler reader that suits only them, on the
+smallest tables and on the odd copy.  Hand-made pages show what it leaves out.
 """
 
 import re
@@ -11,6 +10,7 @@ from html.parser import HTMLParser
 import pytest
 
 from podium.plans import ingest
+from podium.sources import pages
 from podium.sources.pages import SITE
 from podium.sources.tables import Tables
 
@@ -135,3 +135,34 @@ def test_result_tables(spark, folder):
     got = [(r["competition_id"], r["url"], r["event"], r["table_pos"], repr(list(r["header"])),
             repr([list(c) for c in r["rows"]])) for r in ingest.extract_result_tables(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def fetched(spark, *html):
+    """Hand-made pages, all fetched with success."""
+    rows = [(f"{SITE}/soutez?id={i}", page, 200, 2020, 1, i) for i, page in enumerate(html)]
+    return spark.createDataFrame(rows, "url string, html string, status int, year int, month int, fetched_at int")
+
+
+def test_entities_are_decoded_once(spark):
+    table = fetched(spark, "<h2> Caf&eacute; &amp;lt; &#38;amp; &#268;&#x17e;&nbsp;&bogus; &copy </h2>")
+    assert pages.extract_page_title(table).first().title == "Café &lt; &amp; Čž\u00a0&bogus; ©"
+
+
+def test_nested_and_unclosed_elements(spark):
+    page = ("<!-- <h2>old</h2><table><tr><td>old</td></tr></table> --><script>'<table>'</script><H2 class='>'>A <b>bold</b> day</H2>"
+            "<table><tr><th>Place<th>Couple<tr><td>1<td>A &amp; B <table><tr><td>inner</table> end<tr><td></td><td>C</table>"
+            "<style>td {}</style>")
+    found = pages.extract_result_tables(fetched(spark, page, "<p>nothing", None)).orderBy("table_pos").collect()
+    assert [(r.event, r.table_pos, r.header, r.rows) for r in found] == [
+        ("A bold day", 0, ["Place", "Couple"], [["1", "A & B inner end"], ["", "C"]]), ("A bold day", 1, [], [["inner"]])]
+    rejected = pages.page_rejects(fetched(spark, page, "<!-- <table> -->")).collect()
+    assert [(r.key, r.reason) for r in rejected] == [(f"{SITE}/soutez?id=1", "no_tables")]
+
+
+def test_entries_of_a_listing_page(spark):
+    page = ("<div><div>" + "</div><div>" * 8 + "měsíc: <b>4</b></div></div><em><b><a href='/x?a=1&amp;id=7'>Dosp&ecaron;l&iacute;</a></b>"
+            "<a href='/second'>no</a></em><em>no link</em><em><a>no address</a></em><a href='/outside'>no</a>")
+    links = pages.extract_listing_links(fetched(spark, page)).collect()
+    assert [(r.link_pos, r.category_raw, r.url) for r in links] == [
+        (1, "Dospělí", f"{SITE}/x?a=1&id=7"), (2, None, None), (3, "no address", None)]
+    assert tuple(pages.listing_counts(fetched(spark, page)).first())[3:] == (4, 3, True)

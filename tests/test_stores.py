@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators import publications
-from podium.plans import incremental, jobs
-from podium.sources import store
-from podium.sources.tables import Tables
+from podium.plans import compile as compile_jobs
+from podium.plans import incremental, ingest, jobs, model
+from podium.sources import runs, store
+from podium.sources.tables import TABLE_NAMES, Tables
 from podium.streaming import validated_stream
 
 
@@ -143,7 +144,7 @@ def test_export_keeps_an_existing_copy_unless_overwritten(spark):
     assert report.written and report.rows == 3 and report.columns == 4
     got = sorted(map(tuple, back.collect()), key=repr)
     assert got == sorted([("Páry; A", 'řekl "ano"', 3, 0.5), ("dva\nřádky", None, None, None),
-                          (None, "x", -1, 1e-300)], key=repr)
+                          ("", "x", -1, 1e-300)], key=repr)
     files = {p: open(p, "rb").read() for p in glob.glob(f"{root}/ukazka/part-*")}
     header = b"".join(files.values()).split(b"\n")[0]
     assert header == b"name;note;points;share"
@@ -165,12 +166,39 @@ def test_export_named_model_table_round_trips(spark, small):
 
 
 def test_run_all_stores_every_stage(spark, small):
-    out = fresh("stages")
-    report = jobs.run_all(spark, small, out)
-    assert set(report.counts) == {"links", "validated", "results_full", "results", "model_table"}
-    assert report.counts["model_table"][1] == 15
-    validated = jobs.stage_rows(spark, out, "validated")
-    assert validated.count() == report.counts["validated"][0] == sum(r[2] for r in report.rows_per_month)
-    stages = {r["stage"] for r in spark.read.parquet(f"{out}/rejects").select("stage").distinct().collect()}
+    stages = jobs.run_all(spark, small, fresh("stages"))
+    report = {(r.stage, r.year, r.month): (r.rows, r.columns) for r in jobs.stage_report(stages).collect()}
+    jobs_of = {"links": ingest.extract_listing_links, "curated_links": ingest.filter_curated_links,
+               "page_tables": ingest.extract_result_tables, "validated": ingest.validate_result_tables,
+               "rejects": ingest.reject_log, "results": compile_jobs.compile_results_dataset, "model": model.build_model_table}
+    want = {}
+    for stage, job in jobs_of.items():
+        rows = job(spark, small)
+        want[stage, None, None] = rows.count(), len(rows.columns)
+        assert stages[stage].columns == rows.columns
+    want["narrow_results", None, None] = want["results", None, None][0], want["results", None, None][1] - 4
+    want |= {("validated", r.year, r.month): (r.rows, 13) for r in ingest.rows_per_month(spark, small).collect()}
+    assert report == want
+    reasons = {r.stage for r in stages["rejects"].select("stage").distinct().collect()}
     listing_failed = Tables(spark, small).listing_pages.filter("status <> 200").count() > 0
-    assert "table" in stages and ("listing" in stages) == listing_failed
+    assert {"table", "page"} <= reasons and ("listing" in reasons) == listing_failed
+
+
+def test_a_run_leaves_nothing_of_the_one_before(spark, data_dir, small):
+    less, out = fresh("input"), fresh("stages")
+    for name in TABLE_NAMES:
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        if name == "listing_pages":
+            rows = rows.where("status = 200 and year = 2020")
+        elif name == "result_pages":
+            rows = rows.limit(0)
+        elif name == "raw_tables":
+            rows = rows.where("year = 2020 and month = 3 and header[0] <> 'x'")
+        rows.write.parquet(f"{less}/{name}.parquet")
+    jobs.run_all(spark, small, out)
+    stages = jobs.run_all(spark, less, out)
+    alone = jobs.stored_stage_report(spark, less, fresh("stages"))
+    assert sorted(map(repr, jobs.stage_report(stages).collect())) == sorted(map(repr, alone.collect()))
+    assert stages["page_tables"].count() == 0
+    assert {r.month for r in stages["validated"].select("month").distinct().collect()} <= {3}
+    assert runs.current_stages(spark, fresh("none")) == {}

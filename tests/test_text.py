@@ -26,7 +26,6 @@ def test_gained_totals_balance(spark):
     assert [tuple(r) for r in got] == [
         (24, 1, True, 120, 3, True), (8, 0, True, 5, 0, True), (24, 0, True, None, None, False),
         (7, 0, True, 9, 1, True), (None, None, False, None, None, False), (None, None, False, None, None, False)]
-    assert 120 - 24 == 96 and 5 - 8 == -3
 
 
 def test_rank_cells(spark):
@@ -57,9 +56,3 @@ def test_previous_level_and_countries(spark):
     c = rows(spark, ["SK", "D", "UKR", "CZE", None, "PL"])
     assert [r[0] for r in c.select(T.recode_country(F.col("v"))).collect()] == ["SVK", "GER", "Other", "CZE",
                                                                                   None, "POL"]
-
-
-def test_html_entities(spark):
-    df = rows(spark, ["a &amp;lt; &#268;&#x17e; &nbsp;b", "plain", "&#0; &#zz;"])
-    got = [r[0] for r in df.select(T.html_entities(F.col("v"))).collect()]
-    assert got == ["a &lt; Čž  b", "plain", "&#0; &#zz;"]
