@@ -5,12 +5,13 @@ smallest tables and on the odd copy.  Hand-made pages show what it leaves out.
 """
 
 import re
+import time
 from html.parser import HTMLParser
 
 import pytest
 
 from podium.plans import ingest
-from podium.sources import pages
+from podium.sources import markup, pages
 from podium.sources.pages import SITE
 from podium.sources.tables import Tables
 
@@ -166,3 +167,10 @@ def test_entries_of_a_listing_page(spark):
     assert [(r.link_pos, r.category_raw, r.url) for r in links] == [
         (1, "Dospělí", f"{SITE}/x?a=1&id=7"), (2, None, None), (3, "no address", None)]
     assert tuple(pages.listing_counts(fetched(spark, page)).first())[3:] == (4, 3, True)
+
+
+def test_broken_pages_take_linear_time():
+    for part in ("<a title=\"", "<td x='", "<!", "<table><tr><td>", "</a", "<!--", "<script>"):
+        started = time.process_time()
+        markup.PageReader(part * 20_000).parts()
+        assert time.process_time() - started < 20, part
