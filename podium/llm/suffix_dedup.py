@@ -159,13 +159,13 @@ def _key_filters(docs: DataFrame, length: int) -> list[np.ndarray]:
     return bit_tables(often, "key", F.col("n") > 1, F.col("n") >= HOT)
 
 
-_PIECES = "row long, start long, key long, print long, size long, loops boolean, piece binary"
+_STRETCHES = "row binary, start long, key long, print long, size long, loops boolean"
 
 
 def _stretches(texts: DataFrame, length: int, repeated: np.ndarray, hot: np.ndarray) -> DataFrame:
-    """Every stretch whose key may occur again; its bytes only where a task meets them first."""
+    """Place, key and fingerprint of every stretch whose key may occur again."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, seen = Windows(length), set()
+        windows = Windows(length)
         for batch in batches:
             for a, _, data, offsets in ta.blocks(batch.column(1)):
                 keys, hashes = windows.keys(data, length // 2)
@@ -182,17 +182,29 @@ def _stretches(texts: DataFrame, length: int, repeated: np.ndarray, hot: np.ndar
                 ends = last + length
                 prints = ta.word_hashes(data, first, ends, windows.powers, windows.codes).view(np.int64)
                 owner = np.searchsorted(offsets, first, side="right") - 1
-                whole, pieces = data.tobytes(), []
-                for own, b, e in zip(prints.tolist(), first.tolist(), ends.tolist()):
-                    pieces.append(None if own in seen else whole[b:e])
-                    seen.add(own)
-                if len(seen) > 1_000_000:
-                    seen.clear()
                 yield pa.record_batch([
-                    pa.array(batch.column(0).to_numpy()[a + owner]), pa.array(first - offsets[owner]),
-                    pa.array(keys[first].view(np.int64)), pa.array(prints), pa.array(ends - first), pa.array(loops),
-                    pa.array(pieces, pa.binary())], ["row", "start", "key", "print", "size", "loops", "piece"])
-    return texts.mapInArrow(cut, _PIECES)
+                    batch.column(0).take(pa.array(a + owner)), pa.array(first - offsets[owner]),
+                    pa.array(keys[first].view(np.int64)), pa.array(prints), pa.array(ends - first), pa.array(loops)],
+                    ["row", "start", "key", "print", "size", "loops"])
+    return texts.mapInArrow(cut, _STRETCHES)
+
+
+def _among(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``row`` may be in ``ids``, and the others, which are not.
+
+    A bit table of fixed size decides while the rows are read, so that only the
+    first part has to be shuffled for a join.
+    """
+    slot, names = F.xxhash64("row"), rows.columns
+    table, = bit_tables(ids.select(slot.alias("key")), "key", F.lit(True))
+
+    def part(wanted: bool) -> DataFrame:
+        def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = held(table, batch.column(0).to_numpy().view(np.uint64))
+                yield batch.select(names).filter(pa.array(found == wanted))
+        return rows.select(slot.alias("slot"), *names).mapInArrow(pick, rows.schema)
+    return part(True), part(False)
 
 
 def _sorted_repeats(classes: DataFrame, length: int) -> DataFrame:
@@ -224,47 +236,67 @@ def _sorted_repeats(classes: DataFrame, length: int) -> DataFrame:
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of bytes covered by strings of ``length`` bytes that also start elsewhere.
 
-    ``texts`` has row (a distinct integer) and text.  Returns row and spans, an
+    ``texts`` has row (bytes that name it) and text; rows of one name have one text.  Returns row and spans, an
     array of (begin, end) that may overlap, for texts that have any.
     """
     repeated, hot = _key_filters(texts, length)
     found = _stretches(texts.select("row", "text"), length, repeated, hot).checkpoint()
     classes = found.groupBy("key", "print").agg(F.count("*").alias("n"), F.max("size").alias("size"),
-                                                F.max("piece").alias("piece"))
+                                                F.min(F.struct("row", "start")).alias("place"))
     kinds = found.groupBy("key").agg(((F.min("print") < F.max("print")) | F.max("loops")).alias("open")).where(
         "open").select("key")
     copies = classes.where("n > 1").select("print", F.lit(0).cast("long").alias("first"), (F.col("size") - length).alias("last"))
-    parts = _sorted_repeats(classes.join(kinds, "key"), length).unionByName(copies)
+    # Only where stretches of one key differ do their bytes matter; each is cut out of one text that has it.
+    apart = classes.join(kinds, "key").select("key", "print", "size", "place.row", "place.start").checkpoint()
+    pieces = _among(texts.select("row", "text"), apart.select("row"))[0].join(apart, "row").select(
+        "key", "print", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size")).alias("piece"))
+    parts = _sorted_repeats(pieces, length).unionByName(copies)
     spans = found.select("row", "start", "print").join(parts, "print").select("row", F.struct(
         (F.col("start") + F.col("first")).alias("begin"), (F.col("start") + F.col("last") + length).alias("end")).alias("span"))
     return spans.groupBy("row").agg(F.collect_list("span").alias("spans"))
 
 
+def _long_runs(gone: np.ndarray, own: np.ndarray, words: int) -> np.ndarray:
+    """The flags ``gone`` without runs that touch fewer than ``words`` words of the text ``own``."""
+    first, last = _runs(gone)
+    blank = np.isin(own, np.frombuffer(b" \t\n\v\f\r", np.uint8))
+    begins = ~blank & np.append(True, blank[:-1])
+    before = np.concatenate([[0], np.cumsum(begins)])
+    touched = before[last + 1] - before[first] + (~blank & ~begins)[first]
+    gone = gone.copy()
+    gone[ta.ranges(first, (last - first + 1) * (touched < words))] = False
+    return gone
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id",
-                   carry: list[str] | None = None) -> DataFrame:
+                   carry: list[str] | None = None, words: int = 0) -> DataFrame:
     """Every row with the repeated passages of its text removed.
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere
-    else, in the same text or another; all occurrences go.  ``key`` is a column of
-    distinct integers.  Returns the columns ``carry`` (default: all but the text)
-    and kept (the remaining bytes), n_bytes, n_removed and n_spans (maximal removed
-    runs); columns of these names are replaced.  A null text counts as empty, and
-    texts shorter than ``length`` keep all their bytes.
+    else, in the same text or another; all occurrences go.  Removed runs that touch
+    fewer than ``words`` words stay.  Returns the columns ``carry`` (default: all but
+    the text) and kept (the remaining bytes), n_bytes, n_removed and n_spans (maximal
+    removed runs); columns of these names are replaced.  ``key`` may be null or repeat.
+    A null text counts as empty, and texts shorter than ``length`` keep all their bytes.
     """
     checkpoint_root(docs.sparkSession)
     added = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
                           T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
     carry = [c for c in (docs.columns if carry is None else carry) if c not in [*added.names, text]]
-    texts = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text"))
-    spans = repeated_spans(texts.where("row is not null"), length)
-    whole = docs.select(F.col(text).alias("__text"), F.col(key).cast("long").alias("row"), *carry)
-    joined = whole.join(spans, "row", "left").select("__text", "spans", *carry)
+    # A row is named by its key and text together; other columns travel under names of their own.
+    known = F.concat_ws("\n", F.coalesce(F.col(key).cast("string"), F.lit("null")), F.coalesce(text, F.lit("")))
+    whole = docs.select(F.unhex(F.md5(known)).alias("row"), F.col(text).alias("text"),
+                        *[F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)])
+    spans = repeated_spans(whole.select("row", "text"), length).checkpoint()
+    some, others = _among(whole, spans.select("row"))
+    joined = some.join(spans, "row", "left").unionByName(others, allowMissingColumns=True).drop("row")
+    schema = T.StructType([T.StructField(c, docs.schema[c].dataType) for c in carry] + added.fields)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, bounds = ta.buffers(batch.column(0))
+            raw, bounds = ta.buffers(batch.column("text"))
             rows = []
-            for i, found in enumerate(batch.column(1)):
+            for i, found in enumerate(batch.column("spans")):
                 own = raw[bounds[i]:bounds[i + 1]]
                 if not found.is_valid:
                     rows.append((own.tobytes(), len(own), 0, 0))
@@ -273,12 +305,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
                 begins, ends = found.values.flatten()
                 np.add.at(depth, begins.to_numpy(), 1)
                 np.add.at(depth, ends.to_numpy(), -1)
-                gone = np.cumsum(depth)[:-1] > 0
+                gone = _long_runs(np.cumsum(depth)[:-1] > 0, own, words)
                 rows.append((own[~gone].tobytes(), len(own), int(gone.sum()), len(_runs(gone)[0])))
             new = [pa.array([x[i] for x in rows], kind) for i, kind in enumerate([pa.binary()] + [pa.int64()] * 3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *new], [*carry, *added.names])
+            old = [batch.column(f"carried_{i}") for i in range(len(carry))]
+            yield pa.RecordBatch.from_arrays([*old, *new], schema.names)
 
-    return joined.mapInArrow(cut, T.StructType([joined.schema[c] for c in carry] + added.fields))
+    return joined.mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,18 @@ def test_repeats_match_brute_force(docs, texts, no_docs):
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_repeats_of_enough_words_in_rows_without_distinct_ids(spark):
+    # Made up: a passage of 60 words and a line of 20 longer ones, shared by rows of odd ids.
+    passage, line = " ".join(f"p{i}" for i in range(60)), " ".join(f"longer-word-{i}" for i in range(20))
+    texts = [(1, f"one {passage} end"), (1, f"two {passage} stop {line}"), (None, f"three {line}"), (None, f"{passage}"), (2, None)]
+    rows = spark.createDataFrame([(i, t, "old", 7) for i, t in texts], "doc_id long, text string, row string, spans int")
+    found = suffix_dedup.remove_repeats(rows, 150, words=50).collect()
+    assert sorted((bytes(r.kept).decode(), r.n_spans, r.row) for r in found) == sorted(
+        [("oneend", 1, "old"), (f"twostop {line}", 1, "old"), (f"three {line}", 0, "old"), ("", 1, "old"), ("", 0, "old")])
+    both = {bytes(r.kept).decode().strip() for r in suffix_dedup.remove_repeats(rows, 150).collect()}
+    assert all("longer-word-9" not in text for text in both)
+
+
 def test_suffix_order_is_sorted():
     draw = random.Random(7)
     for size in (1, 2, 50, 400):
