@@ -27,7 +27,9 @@ LENGTH = 400
 # Stretches from which a key counts as hot.
 HOT = 500
 # Bytes that are sorted in one suffix array, about.
-_SORTED_BYTES = 1 << 18
+_SORTED_BYTES = 1 << 17
+# Bytes of text whose windows are worked out at a time; each takes about a hundred bytes of memory.
+_WINDOW_BYTES = 1 << 17
 _END = 0xFF  # never a byte of UTF-8 text
 
 
@@ -150,7 +152,7 @@ def _key_filters(docs: DataFrame, length: int) -> list[np.ndarray]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(length)
         for batch in batches:
-            for _, _, data, offsets in ta.blocks(batch.column(0)):
+            for _, _, data, offsets in ta.blocks(batch.column(0), _WINDOW_BYTES):
                 keys, hashes = windows.keys(data, length // 2)
                 first, last = windows.stretches(keys, windows.inside(offsets), offsets)
                 again = first[windows.doubled(first, last, keys, hashes)]
@@ -167,7 +169,7 @@ def _stretches(texts: DataFrame, length: int, repeated: np.ndarray, hot: np.ndar
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(length)
         for batch in batches:
-            for a, _, data, offsets in ta.blocks(batch.column(1)):
+            for a, _, data, offsets in ta.blocks(batch.column(1), _WINDOW_BYTES):
                 keys, hashes = windows.keys(data, length // 2)
                 inside = windows.inside(offsets)[:len(keys)] & held(repeated, keys)
                 common = inside & held(hot, keys)
