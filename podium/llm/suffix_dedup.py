@@ -243,9 +243,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     repeated, hot = _key_filters(texts, length)
     found = _stretches(texts.select("row", "text"), length, repeated, hot).checkpoint()
-    classes = found.groupBy("key", "print").agg(F.count("*").alias("n"), F.max("size").alias("size"),
-                                                F.min(F.struct("row", "start")).alias("place"))
-    kinds = found.groupBy("key").agg(((F.min("print") < F.max("print")) | F.max("loops")).alias("open")).where(
+    classes = found.groupBy("key", "print").agg(F.count("*").alias("n"), F.max("size").alias("size"), F.max("loops").alias("loops"),
+                                                F.min(F.struct("row", "start")).alias("place")).checkpoint()
+    kinds = classes.groupBy("key").agg(((F.min("print") < F.max("print")) | F.max("loops")).alias("open")).where(
         "open").select("key")
     copies = classes.where("n > 1").select("print", F.lit(0).cast("long").alias("first"), (F.col("size") - length).alias("last"))
     # Only where stretches of one key differ do their bytes matter; each is cut out of one text that has it.
