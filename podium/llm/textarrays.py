@@ -40,6 +40,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, in
         end = min(max(end, first + 1), len(column))
         yield first, end, raw[bounds[first]:bounds[end]], bounds[first:end + 1] - bounds[first]
         first = end
+    pa.default_memory_pool().release_unused()  # idle workers of an executor share its memory
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
