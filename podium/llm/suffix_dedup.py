@@ -258,16 +258,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return spans.groupBy("row").agg(F.collect_list("span").alias("spans"))
 
 
-def _long_runs(gone: np.ndarray, own: np.ndarray, words: int) -> np.ndarray:
-    """The flags ``gone`` without runs that touch fewer than ``words`` words of the text ``own``."""
-    first, last = _runs(gone)
-    blank = np.isin(own, np.frombuffer(b" \t\n\v\f\r", np.uint8))
-    begins = ~blank & np.append(True, blank[:-1])
-    before = np.concatenate([[0], np.cumsum(begins)])
-    touched = before[last + 1] - before[first] + (~blank & ~begins)[first]
-    gone = gone.copy()
-    gone[ta.ranges(first, (last - first + 1) * (touched < words))] = False
-    return gone
+def _merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that the spans (begin, end) cover together."""
+    order = np.argsort(begins)
+    begins, ends = begins[order], np.maximum.accumulate(ends[order])
+    new = np.append(True, begins[1:] > ends[:-1])
+    return begins[new], ends[np.append(new[1:], True)]
+
+
+def _touched_words(own: np.ndarray) -> int:
+    """Words of which at least one byte is in ``own``."""
+    return len(_runs(~np.isin(own, np.frombuffer(b" \t\n\v\f\r", np.uint8)))[0])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", key: str = "doc_id",
@@ -291,29 +292,29 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
                         *[F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)])
     spans = repeated_spans(whole.select("row", "text"), length).checkpoint()
     some, others = _among(whole, spans.select("row"))
-    joined = some.join(spans, "row", "left").unionByName(others, allowMissingColumns=True).drop("row")
     schema = T.StructType([T.StructField(c, docs.schema[c].dataType) for c in carry] + added.fields)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw, bounds = ta.buffers(batch.column("text"))
-            rows = []
-            for i, found in enumerate(batch.column("spans")):
-                own = raw[bounds[i]:bounds[i + 1]]
-                if not found.is_valid:
-                    rows.append((own.tobytes(), len(own), 0, 0))
-                    continue
-                depth = np.zeros(len(own) + 1, np.int64)
-                begins, ends = found.values.flatten()
-                np.add.at(depth, begins.to_numpy(), 1)
-                np.add.at(depth, ends.to_numpy(), -1)
-                gone = _long_runs(np.cumsum(depth)[:-1] > 0, own, words)
-                rows.append((own[~gone].tobytes(), len(own), int(gone.sum()), len(_runs(gone)[0])))
-            new = [pa.array([x[i] for x in rows], kind) for i, kind in enumerate([pa.binary()] + [pa.int64()] * 3)]
-            old = [batch.column(f"carried_{i}") for i in range(len(carry))]
-            yield pa.RecordBatch.from_arrays([*old, *new], schema.names)
-
-    return joined.mapInArrow(cut, schema)
+            for a, b, data, offsets in ta.blocks(batch.column("text")):
+                rows = []
+                for i, found in enumerate(batch.column("spans").slice(a, b - a)):
+                    own = data[offsets[i]:offsets[i + 1]]
+                    runs = list(zip(*_merged(*(x.to_numpy() for x in found.values.flatten())))) if found.is_valid else []
+                    runs = [(x, y) for x, y in runs if not words or _touched_words(own[x:y]) >= words]
+                    left = zip([0, *(y for _, y in runs)], [*(x for x, _ in runs), len(own)])
+                    rows.append((b"".join(own[x:y].tobytes() for x, y in left), len(own),
+                                 int(sum(y - x for x, y in runs)), len(runs)))
+                new = [pa.array([x[i] for x in rows], kind) for i, kind in enumerate([pa.binary()] + [pa.int64()] * 3)]
+                old = [batch.column(f"carried_{i}").slice(a, b - a) for i in range(len(carry))]
+                yield pa.RecordBatch.from_arrays([*old, *new], schema.names)
+
+    # Texts without repeats stay as they are and need no second pass through Python.
+    own = F.coalesce("text", F.lit("")).cast("binary")
+    unchanged = others.select(*[F.col(f"carried_{i}").alias(c) for i, c in enumerate(carry)], own.alias("kept"),
+                              F.octet_length(own).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+                              F.lit(0).cast("long").alias("n_spans"))
+    return some.join(spans, "row", "left").drop("row").mapInArrow(cut, schema).union(unchanged)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
