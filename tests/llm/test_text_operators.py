@@ -3,6 +3,7 @@
 import collections
 import itertools
 import os
+import math
 import random
 import re
 
@@ -175,11 +176,38 @@ def test_hidden_words_are_restored_and_scored(spark, no_docs, toxicity_model):
                                                 empty).collect()} == {0}
 
 
-def test_texts_like_the_target_score_lower(docs, texts, no_docs):
-    background = lm_scoring.count_ngrams(docs)
-    assert background[:256].sum() == sum(len((t or "").encode()) for _, t in texts)
-    target = lm_scoring.count_ngrams(docs.where("doc_id < 3"))
-    found = {r.doc_id: r for r in lm_scoring.score(docs, target, background).collect()}
+def _losses(texts, corpora):
+    """The losses of every text under one model for each corpus, counted plainly."""
+    def grams(text):
+        words = re.findall("[^ \t-\r\u0800-\U0010ffff]+|[\u0800-\U0010ffff]", text or "")
+        words = [re.sub("[A-Z]", lambda m: m[0].lower(), word) for word in words]
+        return words, list(zip(words, words[1:]))
+    counts = [collections.Counter(g for text in corpus for part in grams(text) for g in part) for corpus in corpora]
+    vocabulary = len({g for count in counts for g in count if isinstance(g, str)}) * lm_scoring.SMOOTHING
+    for text in texts:
+        words, pairs = grams(text)
+        sums = []
+        for count in counts:
+            total = sum(n for g, n in count.items() if isinstance(g, str)) + vocabulary
+            loss = [math.log(total / (count[g] + lm_scoring.SMOOTHING)) for g in words]
+            loss += [math.log((count[g[0]] + vocabulary) / (count[g] + lm_scoring.SMOOTHING)) for g in pairs]
+            sums.append(sum(loss) / 2 / len(words) if words else None)
+        yield len(words), *sums
+
+
+@pytest.mark.parametrize("frequent", [1 << 16, 200, 1])
+def test_losses_match_plain_counts(docs, texts, monkeypatch, frequent):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    counts = lm_scoring.count_ngrams(docs.where("doc_id < 3"), docs)
+    found = {r.doc_id: r for r in lm_scoring.score(docs, counts).collect()}
+    corpora = [[t for i, t in texts if i < 3], [t for _, t in texts]]
+    for (i, _), (size, *losses) in zip(texts, _losses([t for _, t in texts], corpora), strict=True):
+        assert found[i].n_tokens == size
+        assert [found[i].target_loss, found[i].background_loss] == (pytest.approx(losses) if size else losses)
     assert found[0].difference < found[9].difference and found[0].difference < found[16].difference
-    assert found[4].difference is None and found[5].n_tokens == 0
-    assert lm_scoring.score(no_docs, lm_scoring.count_ngrams(no_docs), background).count() == 0
+
+
+def test_scores_of_empty_tables_and_unseen_texts(docs, no_docs):
+    empty = lm_scoring.count_ngrams(no_docs, no_docs)
+    assert lm_scoring.score(no_docs, empty).count() == 0
+    assert {r.difference for r in lm_scoring.score(docs, empty).collect()} == {None, 0.0}
