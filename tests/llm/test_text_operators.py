@@ -183,7 +183,7 @@ def _losses(texts, corpora):
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), word) for word in words]
         return words, list(zip(words, words[1:]))
     counts = [collections.Counter(g for text in corpus for part in grams(text) for g in part) for corpus in corpora]
-    vocabulary = len({g for count in counts for g in count if isinstance(g, str)}) * lm_scoring.SMOOTHING
+    vocabulary = lm_scoring.VOCABULARY * lm_scoring.SMOOTHING
     for text in texts:
         words, pairs = grams(text)
         sums = []
@@ -195,11 +195,10 @@ def _losses(texts, corpora):
         yield len(words), *sums
 
 
-@pytest.mark.parametrize("frequent", [1 << 16, 200, 1])
+@pytest.mark.parametrize("frequent", [1 << 16, 20, 0])
 def test_losses_match_plain_counts(docs, texts, monkeypatch, frequent):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
-    counts = lm_scoring.count_ngrams(docs.where("doc_id < 3"), docs)
-    found = {r.doc_id: r for r in lm_scoring.score(docs, counts).collect()}
+    found = {r.doc_id: r for r in lm_scoring.score(docs, docs.where("doc_id < 3")).collect()}
     corpora = [[t for i, t in texts if i < 3], [t for _, t in texts]]
     for (i, _), (size, *losses) in zip(texts, _losses([t for _, t in texts], corpora), strict=True):
         assert found[i].n_tokens == size
@@ -207,7 +206,6 @@ def test_losses_match_plain_counts(docs, texts, monkeypatch, frequent):
     assert found[0].difference < found[9].difference and found[0].difference < found[16].difference
 
 
-def test_scores_of_empty_tables_and_unseen_texts(docs, no_docs):
-    empty = lm_scoring.count_ngrams(no_docs, no_docs)
-    assert lm_scoring.score(no_docs, empty).count() == 0
-    assert {r.difference for r in lm_scoring.score(docs, empty).collect()} == {None, 0.0}
+def test_scores_with_empty_tables(docs, texts, no_docs):
+    assert lm_scoring.score(no_docs, docs).count() == 0
+    assert lm_scoring.score(docs, no_docs).where("difference > 0").count() == sum(bool((t or "").strip()) for _, t in texts)
