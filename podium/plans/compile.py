@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions import text as T
-from podium.operators import bands, cleaning, finalists, history, results
+from podium.operators import bands, cleaning, finalists, results
 from podium.plans import pipeline
 from podium.sources.tables import Tables
 
@@ -123,5 +123,5 @@ def recode_countries(spark: SparkSession, base: str) -> DataFrame:
 
 def bucket_rare_clubs(spark: SparkSession, base: str) -> DataFrame:
     """Clubs of history rows, those with fewer than 100 rows as Other."""
-    rows = history.history_rows(_compiled(spark, base)).select(*KEY, "club")
+    rows = pipeline.history_input(Tables(spark, base)).select(*KEY, "club")
     return cleaning.bucket_rare_values(rows, "club")

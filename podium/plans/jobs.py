@@ -42,7 +42,8 @@ def run_all(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
     run.write("page_tables", pages.extract_result_tables(t.result_pages))
     checked = pipeline.reused(publications.check_tables(t.raw_tables, t.category_map))
     rows, tables = publications.split_checked(checked, t.raw_tables)
-    full, unparsed = results.compile_results(run.write("validated", rows, by_month=True), t.rule_bands)
+    parsed = pipeline.reused(results.parse_cells(run.write("validated", rows, by_month=True)))
+    full, unparsed = results.compile_results(parsed, t.rule_bands)
     full = run.write("results", full.select(*results.RESULT_COLUMNS))
     run.write("rejects", pipeline.reject_rows(t, tables, unparsed))
     run.write("narrow_results", full.drop(*results.NARROW_DROP))

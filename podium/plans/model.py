@@ -67,8 +67,7 @@ def last_day_per_class(spark: SparkSession, base: str) -> DataFrame:
 
 def previous_class_stats(spark: SparkSession, base: str) -> DataFrame:
     """Participations and days in the class directly below, from its last day."""
-    return history.previous_class_stats(_features(spark, base)).select(
-        *KEY, "prev_participations", "days_in_prev_class")
+    return pipeline.with_history(Tables(spark, base)).select(*KEY, "prev_participations", "days_in_prev_class")
 
 
 def previous_level(spark: SparkSession, base: str) -> DataFrame:

@@ -143,3 +143,33 @@ def test_null_class_keeps_its_history(spark):
                                      "competition_id long, row_pos int, obtained_points long, obtained_final int, rank long")
     found = history.add_history_features(df, ranges=2).orderBy("event_date").collect()
     assert [(r.participations, r.prev_points, r.days_in_class) for r in found] == [(0, 0, 0), (1, 10, 30), (2, 11, 60)]
+
+
+def _careers(spark):
+    """Made-up results of three couples that climb from class E to B, with two results on some days."""
+    start, rows = dt.date(2020, 1, 1), []
+    for couple, results in (("long", 60), ("short", 9), ("single", 1)):
+        for i in range(results):
+            rows.append((couple, "EDCB"[4 * i // results], "LAT" if i % 3 else "STT", start + dt.timedelta(days=i // 2 * 5),
+                         i, 1, 7 * i % 23, i % 2, i % 6 + 1))
+    return spark.createDataFrame(rows, "couple string, skill_class string, discipline string, event_date date, "
+                                       "competition_id long, row_pos int, obtained_points long, obtained_final int, rank long")
+
+
+def test_long_histories_equal_whole_ones(spark):
+    """Couples that are cut into date ranges get the same features as those handled whole."""
+    rows = _careers(spark)
+    whole = history.add_all_features(rows)
+    mixed = history.add_all_features(rows, long_rows=10).select(*whole.columns)
+    ranged = history.previous_class_stats(history.add_history_features(rows, ranges=5)).select(*whole.columns)
+    expected = sorted(map(tuple, whole.collect()))
+    assert len(expected) == 70
+    assert sorted(map(tuple, mixed.collect())) == expected == sorted(map(tuple, ranged.collect()))
+
+
+def test_model_features_shuffle_rows_once(spark, tmp_path):
+    """All history features come from one shuffle of the rows."""
+    _careers(spark).write.parquet(str(tmp_path / "rows"))
+    features = history.add_all_features(spark.read.parquet(str(tmp_path / "rows")))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
