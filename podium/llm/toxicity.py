@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from podium.llm import textarrays as ta
 from podium.llm.language_id import Letters, grams, held_out, kneser_ney
+from podium.session import scratch_location
 from podium.sources.tables import read_table
 
 THRESHOLD = 0.3
-# Labelled texts that the signs are learned from, about; the fit never sees more.
-FIT_TEXTS = 30_000
 # Labelled texts of average toxicity that a sign's own texts are weighed against.
 PRIOR_TEXTS = 20.0
 # Share of a sign's texts in which no other may be stronger by more than the second number.
@@ -41,7 +40,6 @@ _MARKS = ".-_*~'"
 # Log-probability of a replaced, added or dropped character in the channel.
 _CHANGE = -1.5
 _BEAM = 24
-_SCALES = 1 << 20
 _SPACES = " \t\n\x0b\x0c\r"
 _HIDDEN = re.compile(
     r"(?<![^\s(\"'])(?:(?:[^\W\d_][ .\-_*]){3,}[^\W\d_](?![^\s.,;:!?)\"'])"
@@ -151,14 +149,14 @@ class Signs:
         return np.concatenate([hashes, more]), np.concatenate([rows, owner[which]])
 
 
-def _fit_characters(sample: DataFrame) -> CharacterModel:
+def _fit_characters(texts: DataFrame) -> CharacterModel:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
         for batch in batches:
             for _, _, data, offsets in ta.blocks(batch.column(0)):
                 seen, n = np.unique(grams(letters.stream(data, offsets)[0]), return_counts=True)
                 yield pa.record_batch([pa.array(seen.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
-    table = sample.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    table = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     keys = table.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return CharacterModel(kneser_ney(keys[order], table.column("n").to_numpy()[order])) if len(keys) else None
@@ -173,17 +171,20 @@ class ToxicityModel:
             characters, ta.SortedHashes(hashes[rank]), np.append(chances[rank], 0.0), usual)
 
 
-def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
-    """Learn signs of toxicity from ``labelled`` (doc_id, text, toxic 0 or 1).
+def fit(labelled: DataFrame) -> ToxicityModel:
+    """Learn signs of toxicity from every row of ``labelled`` (doc_id, text, toxic 0 or 1).
 
-    About ``texts`` rows, chosen by a hash of doc_id, are used whole.  A sign's
+    The distinct texts are stored once below the checkpoint folder.  A sign's
     probability is its share of toxic texts, weighed against ``PRIOR_TEXTS`` texts
     of average toxicity.  Only signs above average are kept that are the strongest
     sign of some of their toxic texts.  Repeated texts count once, and rows with a
     null text or label are left out.  Without labelled rows every score is 0.
     """
-    sample = labelled.where("text is not null and toxic is not null").select("text", "toxic").dropDuplicates(["text"])
-    characters = _fit_characters(sample)
+    known = labelled.where("text is not null and toxic is not null").select("text", "toxic").dropDuplicates(["text"])
+    path = scratch_location(labelled.sparkSession, "labelled")
+    known.write.option("compression", "zstd").parquet(path)
+    texts = labelled.sparkSession.read.schema(known.schema).parquet(path)
+    characters = _fit_characters(texts)
     if characters is None:
         return ToxicityModel(None, np.zeros(0, np.uint64), np.zeros(0), 0.0)
 
@@ -204,9 +205,9 @@ def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
                         pa.array(hashes[starts].view(np.int64)), pa.array(np.diff(np.append(starts, len(hashes)))),
                         pa.array(np.add.reduceat(bad.astype(np.int64), starts))], ["sign", "n", "bad"])
 
-    usual = sample.agg(F.avg("toxic")).first()[0]
+    usual = texts.agg(F.avg("toxic")).first()[0]
     chance = (F.sum("bad") + PRIOR_TEXTS * usual) / (F.sum("n") + PRIOR_TEXTS)
-    found = sample.mapInArrow(count, "sign long, n long, bad long").groupBy("sign").agg(
+    found = texts.mapInArrow(count, "sign long, n long, bad long").groupBy("sign").agg(
         F.sum("n").alias("n"), F.sum("bad").alias("bad"), chance.alias("chance")).where((F.col("chance") > 1.5 * usual) & (F.col("bad") > 2))
     table = found.select("sign", "chance", "n").toArrow()
     hashes, chances = table.column("sign").to_numpy().view(np.uint64), table.column("chance").to_numpy()
@@ -225,7 +226,7 @@ def fit(labelled: DataFrame, texts: int = FIT_TEXTS) -> ToxicityModel:
                 yield pa.record_batch([pa.array(hashes[strong].view(np.int64))], ["sign"])
 
     # Words that only stand beside a stronger sign, as in copies of one toxic text, say nothing themselves.
-    credited = sample.where("toxic = 1").select("text").mapInArrow(strongest, "sign long").groupBy("sign").count().toArrow()
+    credited = texts.where("toxic = 1").select("text").mapInArrow(strongest, "sign long").groupBy("sign").count().toArrow()
     credit = dict(zip(credited.column("sign").to_pylist(), credited.column("count").to_pylist()))
     credit = np.array([credit.get(x, 0) for x in table.column("sign").to_pylist()])
     own = credit >= np.maximum(3, OWN_SHARE * table.column("n").to_numpy())
@@ -259,21 +260,14 @@ def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
     return docs.select(key, text).mapInArrow(scored, f"`{key}` {kind}, score double, predicted int")
 
 
-def sampled_labels(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS) -> DataFrame:
-    """Texts with their label for a sample of about ``texts`` labelled rows.
-
-    Only the sample's ids and labels travel to the texts, a table of bounded size,
-    so the corpus is not shuffled.
-    """
-    usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
-    share = min(1.0, texts / max(1, usable.count()))
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(_SCALES)) < int(share * _SCALES))
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The text of every labelled document with its label."""
+    return docs.select("doc_id", "text").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every stored document, learned from the labels of those not held out."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~held_out())
-    model = fit(sampled_labels(docs, labels))
+    model = fit(labelled_texts(docs.where(~held_out()), labels))
     return score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

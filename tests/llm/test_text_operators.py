@@ -209,3 +209,14 @@ def test_losses_match_plain_counts(docs, texts, monkeypatch, frequent):
 def test_scores_with_empty_tables(docs, texts, no_docs):
     assert lm_scoring.score(no_docs, docs).count() == 0
     assert lm_scoring.score(docs, no_docs).where("difference > 0").count() == sum(bool((t or "").strip()) for _, t in texts)
+
+
+def test_toxicity_learns_from_every_label(spark, tmp_path):
+    """A made-up word that marks twelve texts among very many labelled ones is learned."""
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('calm river ', id, if(id % 15000 < 3, ' grumblefish', '')) as text")
+    labels = docs.selectExpr("doc_id", "cast(text like '%fish' as int) as toxic")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert toxicity.labelled_texts(docs, labels).count() == 60_000
+    found = toxicity.document_toxicity(spark, str(tmp_path)).where("predicted = 1").count()
+    assert found == 12
