@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from podium.operators import bands, cleaning, finalists, history
+from podium.operators import bands, cleaning, finalists, history, results
 
 
 def competition(spark, ranks, gained, cid=1):
@@ -173,3 +173,15 @@ def test_model_features_shuffle_rows_once(spark, tmp_path):
     features = history.add_all_features(spark.read.parquet(str(tmp_path / "rows")))
     plan = features._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_compiling_shuffles_rows_once(spark):
+    """Finalists, clubs and credits are worked out on one layout of the rows."""
+    parsed = spark.createDataFrame(
+        [(1, pos, f"c{pos}", 4, "k", "e", f"club {pos % 3}", "CZE", 5, 0, 10, 0, pos, True) for pos in range(1, 5)],
+        "competition_id long, row_pos int, couple string, n long, category string, event string, club string, "
+        "country string, obtained_points long, obtained_final int, points_after long, finals_after long, rank long, "
+        "_ok boolean")
+    out = results.compile_rows(parsed, band_table(spark))
+    assert [(r.unique_clubs, r.label) for r in out.orderBy("row_pos").collect()] == [(3, 1), (3, 0), (3, 0), (3, 0)]
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
