@@ -123,5 +123,5 @@ def recode_countries(spark: SparkSession, base: str) -> DataFrame:
 
 def bucket_rare_clubs(spark: SparkSession, base: str) -> DataFrame:
     """Clubs of history rows, those with fewer than 100 rows as Other."""
-    rows = pipeline.history_input(Tables(spark, base)).select(*KEY, "club")
+    rows = pipeline.history_input(Tables(spark, base), *KEY, "club")
     return cleaning.bucket_rare_values(rows, "club")

@@ -13,9 +13,10 @@ from podium.sources.tables import Tables
 KEY = ["competition_id", "row_pos"]
 
 
-def _features(spark: SparkSession, base: str) -> DataFrame:
+def _features(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    """Results with their history features and the columns ``more``."""
     t = Tables(spark, base)
-    return history.add_history_features(pipeline.history_input(t))
+    return history.add_history_features(pipeline.history_input(t, *history.INPUT_COLUMNS, *more))
 
 
 def lag_previous_results(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +104,7 @@ def final_rate_by_experience(spark: SparkSession, base: str) -> DataFrame:
     number of history rows behind it, over rows that pass the model-table
     validity filter.
     """
-    rows = cleaning.filter_valid_rows(_features(spark, base))
+    rows = cleaning.filter_valid_rows(_features(spark, base, "label", "n", "points_before"))
     return rows.groupBy("skill_class", "participations").agg(
         F.avg("label").alias("rate"), F.count("*").alias("rows"))
 

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from podium.operators import bands, cleaning, finalists, history, results
+from podium.plans import pipeline
+from podium.sources.tables import Tables
 
 
 def competition(spark, ranks, gained, cid=1):
@@ -185,3 +188,9 @@ def test_compiling_shuffles_rows_once(spark):
     out = results.compile_rows(parsed, band_table(spark))
     assert [(r.unique_clubs, r.label) for r in out.orderBy("row_pos").collect()] == [(3, 1), (3, 0), (3, 0), (3, 0)]
     assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_history_input_stores_only_the_asked_columns(spark, small):
+    rows = pipeline.history_input(Tables(spark, small), "competition_id", "row_pos", "couple")
+    assert rows.columns == ["competition_id", "row_pos", "couple"]
+    assert set(pq.read_schema(rows.inputFiles()[0].removeprefix("file://")).names) == set(rows.columns)
