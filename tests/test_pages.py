@@ -6,8 +6,10 @@ smallest tables and on the odd copy.  Hand-made pages show what it leaves out.
 
 import re
 import time
+import tracemalloc
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 
 from podium.plans import ingest
@@ -174,3 +176,16 @@ def test_broken_pages_take_linear_time():
         started = time.process_time()
         markup.PageReader(part * 20_000).parts()
         assert time.process_time() - started < 20, part
+
+
+def test_memory_does_not_grow_with_the_pages_of_a_batch():
+    # The page is made up for the test.
+    page = "<h2>Event</h2><table>" + "<tr><td>one</td><td>two</td></tr>" * 50 + "</table>"
+    pages = pa.array([page] * 1000 + [None])
+    tracemalloc.start()
+    found = markup.read_pages(pages, ("title", "tables"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1001 and found[1000].as_py() is None
+    assert found[999].as_py() == {"title": "Event", "tables": [{"header": [], "rows": [["one", "two"]] * 50}]}
+    assert peak < 5_000_000
