@@ -1,6 +1,7 @@
 """Finalist inference, rule bands and history features on hand-made rows."""
 
 import datetime as dt
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -194,3 +195,37 @@ def test_history_input_stores_only_the_asked_columns(spark, small):
     rows = pipeline.history_input(Tables(spark, small), "competition_id", "row_pos", "couple")
     assert rows.columns == ["competition_id", "row_pos", "couple"]
     assert set(pq.read_schema(rows.inputFiles()[0].removeprefix("file://")).names) == set(rows.columns)
+
+
+def test_model_rows_are_shuffled_without_club_names(spark, tmp_path):
+    """Rare clubs, a club called Other and a frequent missing club keep their meaning."""
+    clubs = ["big"] * 100 + ["small"] * 3 + ["Other"] * 100 + [None] * 100
+    day = dt.date(2020, 1, 1)
+    rows = [(f"c{i}", "E", "LAT", day, i, 1, 5, 0, 1, 0, 9, "CZE", club, 0, 0) for i, club in enumerate(clubs)]
+    spark.createDataFrame(
+        rows, "couple string, skill_class string, discipline string, event_date date, competition_id long, row_pos int, "
+              "obtained_points long, obtained_final int, rank long, label int, n long, country string, club string, "
+              "points_before long, finals_before long").write.parquet(str(tmp_path / "rows"))
+    types = []
+
+    def distinct(rows):
+        types.append(rows.schema["club"].dataType.simpleString())
+        return rows.distinct()
+
+    table = pipeline.distinct_model_rows(spark.read.parquet(str(tmp_path / "rows")), distinct)
+    assert table.columns == cleaning.MODEL_COLUMNS and types == ["bigint"]
+    assert sorted(r.club or "" for r in table.collect()) == ["", "Other", "big"]
+
+
+def test_stored_stage_frees_its_shuffle(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").splitlines() if "shuffle_" in f and f.endswith(".data")}
+
+    before = shuffled()
+    stored = pipeline.reused(spark.range(1000).repartition(3, "id"))
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before and stored.count() == 1000
