@@ -191,6 +191,16 @@ def test_compiling_shuffles_rows_once(spark):
     assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_compiling_sorts_rows_twice(spark):
+    """One order serves copies and clubs, one the runs of shared places and the finalists."""
+    parsed = spark.createDataFrame([], "competition_id long, row_pos int, couple string, n long, category string, event string, "
+                                       "club string, country string, obtained_points long, obtained_final int, "
+                                       "points_after long, finals_after long, rank long, _ok boolean")
+    parsed = parsed.unionByName(parsed)
+    plan = results.compile_rows(parsed, band_table(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Sort [") == 2
+
+
 def test_history_input_stores_only_the_asked_columns(spark, small):
     rows = pipeline.history_input(Tables(spark, small), "competition_id", "row_pos", "couple")
     assert rows.columns == ["competition_id", "row_pos", "couple"]
