@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from podium.operators import bands, cleaning, finalists, history, results
-from podium.plans import analysis, pipeline
+from podium.plans import analysis, estimation, pipeline
 from podium.sources.tables import Tables
 
 
@@ -201,7 +201,7 @@ def test_compiling_sorts_rows_twice(spark):
     assert plan.count("- Sort [") == 2
 
 
-@pytest.mark.parametrize("table", [analysis.model_table])
+@pytest.mark.parametrize("table", [analysis.model_table, estimation.split_table])
 def test_model_table_is_stored_for_its_readers(spark, small, table):
     """A report that reads the table several times neither shuffles the results again nor keeps whole rows."""
     plan = table(spark, small)._jdf.queryExecution().executedPlan().toString()
